@@ -1,0 +1,90 @@
+"""Upserting into a keyed Parquet table.
+
+A keyed table is stored as Parquet, hash-bucketed on its key into ``bucket=<n>`` folders. An upsert
+of a batch of rows:
+
+1. finds the buckets the batch touches (a distinct over a bounded number of bucket ids);
+2. reads only those buckets of the stored table (partition pruning) and merges them with the batch,
+   keeping per key the row with the greatest ordering value, or any one row when rows of a key are
+   identical;
+3. writes the merged buckets to a staging folder inside the table (hidden from readers), then
+   replaces exactly those bucket folders with dynamic partition overwrite.
+
+Untouched buckets are never read or rewritten, so the cost of a batch grows with the batch and the
+buckets it lands in, not with the table. Re-applying a batch, or applying batches in another order
+or split, gives the same table: the merge is a per-key maximum. If a run dies between the two
+writes, re-running the same batch completes it.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridspark.operators.latest import latest_per_key
+
+BUCKET = "bucket"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this module created in the current call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    buckets: int = 64,
+) -> None:
+    """Merge ``batch`` into the keyed table at ``path`` (created if absent).
+
+    With ``order`` a stored row is replaced only by a row with a greater ordering value; without
+    it, rows sharing a key are taken to be identical and one of them is kept.
+    """
+    keys = list(keys)
+    bucket = F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
+    staged = batch.withColumn(BUCKET, bucket)
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    if _exists(spark, path):
+        stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+        rows = stored.unionByName(staged)
+    else:
+        rows = staged
+    if order:
+        merged = latest_per_key(rows, keys + [BUCKET], list(order))
+    else:
+        merged = rows.dropDuplicates(keys + [BUCKET])
+    staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (
+        spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    )
+    _delete_own(spark, staging)
