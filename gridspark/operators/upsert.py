@@ -34,7 +34,7 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -72,7 +72,7 @@ def upsert(
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    if _exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
         rows = stored.unionByName(staged)
     else:
@@ -88,3 +88,46 @@ def upsert(
         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     )
     _delete_own(spark, staging)
+
+
+def replace_groups(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    groups: DataFrame,
+    group_keys: Sequence[str],
+    buckets: int = 64,
+) -> None:
+    """Replace every stored row of the groups listed in ``groups`` by ``rows`` (rows of those groups).
+
+    The table at ``path`` is bucketed on ``group_keys``, so a group lives in one bucket and only the
+    buckets of the listed groups are read and rewritten. A listed group with no new rows ends up
+    with none.
+    """
+    keys = list(group_keys)
+    bucket = F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
+    affected = groups.select(*keys).distinct().withColumn(BUCKET, bucket)
+    staged = rows.withColumn(BUCKET, bucket)
+    touched = [r[0] for r in affected.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    if table_exists(spark, path):
+        stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+        kept = stored.join(affected, keys + [BUCKET], "left_anti")
+        merged = kept.unionByName(staged)
+    else:
+        merged = staged
+    staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    written = spark.read.parquet(staging)
+    # A touched bucket left with no rows still has to be emptied in the table.
+    empty = [b for b in touched if b not in {r[0] for r in written.select(BUCKET).distinct().collect()}]
+    (
+        written.repartition(BUCKET).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    )
+    for b in empty:
+        # Overwrite the emptied bucket with a schema-only file set.
+        spark.createDataFrame([], written.drop(BUCKET).schema).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(path, f"{BUCKET}={b}"))
+    _delete_own(spark, staging)
