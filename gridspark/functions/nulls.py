@@ -44,3 +44,8 @@ def fill_numeric(df: DataFrame, nan_too: bool = True) -> DataFrame:
             c = F.coalesce(c, F.lit(0).cast(t))
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Remove rows with a null in any of ``keys`` (for feeds where a record without its key is unusable)."""
+    return df.na.drop(how="any", subset=keys)
