@@ -69,18 +69,23 @@ def upsert(
     keys = list(keys)
     bucket = F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
     staged = batch.withColumn(BUCKET, bucket)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        if order:
+            return latest_per_key(rows, keys + [BUCKET], list(order))
+        return rows.dropDuplicates(keys + [BUCKET])
+
+    if batch.isEmpty():
+        return
+    if not table_exists(spark, path):
+        # A new table: nothing stored to merge with, so the merged batch is written in place.
+        merge(staged).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    if table_exists(spark, path):
-        stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-        rows = stored.unionByName(staged)
-    else:
-        rows = staged
-    if order:
-        merged = latest_per_key(rows, keys + [BUCKET], list(order))
-    else:
-        merged = rows.dropDuplicates(keys + [BUCKET])
+    stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+    merged = merge(stored.unionByName(staged))
     staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
     merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
@@ -108,15 +113,16 @@ def replace_groups(
     bucket = F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
     affected = groups.select(*keys).distinct().withColumn(BUCKET, bucket)
     staged = rows.withColumn(BUCKET, bucket)
+    if not table_exists(spark, path):
+        if not staged.isEmpty():
+            staged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
     touched = [r[0] for r in affected.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    if table_exists(spark, path):
-        stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-        kept = stored.join(affected, keys + [BUCKET], "left_anti")
-        merged = kept.unionByName(staged)
-    else:
-        merged = staged
+    stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+    kept = stored.join(affected, keys + [BUCKET], "left_anti")
+    merged = kept.unionByName(staged)
     staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
     merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     written = spark.read.parquet(staging)

@@ -194,3 +194,15 @@ def test_binned_auc_close_to_exact_on_many_scores(spark):
     y = (rng.random(5000) < s).astype(int)
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "label INT, score DOUBLE")
     assert abs(binned_auc(spark, df, "label", "score").first().auc - exact_auc(df, "label", "score")) <= 0.002
+
+
+def test_test_rows_never_affect_scaling(spark, mid):
+    m = S.with_split(S.training_matrix_from(S.season_team_table(spark, mid)))
+    changed = m.withColumn(
+        "features",
+        F.when(F.col("split") == "test", F.transform_values("features", lambda k, v: v * 1000 + 7)).otherwise(F.col("features")),
+    )
+    a = S.scaled(m).where("split = 'train'").select("school", "year", "features")
+    b = S.scaled(changed).where("split = 'train'").select("school", "year", "features")
+    norm = lambda df: sorted((r.school, r.year, tuple(sorted((k, round(v, 9)) for k, v in r.features.items()))) for r in df.collect())
+    assert norm(a) == norm(b)
