@@ -82,6 +82,7 @@ def improvement_labels_from(records: DataFrame) -> DataFrame:
 
 
 def clean_records(records: DataFrame) -> DataFrame:
+    """Split structs flattened to ``<split>_<field>``, names standardised, null numbers set to 0."""
     return fill_numeric(standardize_columns(flatten_structs(records)))
 
 
@@ -178,6 +179,11 @@ def season_team_table(spark: SparkSession, root: str) -> DataFrame:
     return season_team_table_from(*season_inputs(spark, root))
 
 
+def flatten_records(spark: SparkSession, root: str) -> DataFrame:
+    """Season records with split structs as path-named columns, numeric gaps 0, names standardised."""
+    return clean_records(read_table(spark, root, "records"))
+
+
 def season_stats_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Season statistics pivoted to one row per team and season with a map of summed values."""
     return season_stats_pivot_from(read_table(spark, root, "stats_season"))

@@ -16,7 +16,7 @@ from tests.conftest import assert_same, read_sql
 
 
 @pytest.mark.parametrize("which", ["mid", "odd"])
-@pytest.mark.parametrize("job", ["season_stats_pivot", "stat_value_junk_audit", "improvement_labels"])
+@pytest.mark.parametrize("job", ["flatten_records", "season_stats_pivot", "stat_value_junk_audit", "improvement_labels"])
 def test_season_jobs_match_oracle(spark, request, which, job):
     root = request.getfixturevalue(which)
     assert_same(getattr(S, job)(spark, root), root, read_sql(S.__file__, job))
