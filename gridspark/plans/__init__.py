@@ -4,6 +4,6 @@ import os
 
 
 def sql_text(name: str) -> str:
-    """The DuckDB reference SQL stored beside the jobs as ``<name>.sql`` (tables as views by name)."""
+    """The DuckDB check SQL stored beside the jobs as ``<name>.sql`` (tables as views by name)."""
     with open(os.path.join(os.path.dirname(__file__), f"{name}.sql")) as f:
         return f.read()
