@@ -82,17 +82,23 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Paths already checked in this application, so repeated jobs skip the footer read.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read landed dataset ``name`` under ``root`` with its declared schema.
 
-    With ``check`` the file footers are consulted once and a declared column absent from the
-    files raises ``ValueError``.
+    With ``check`` the file footers are consulted (once per path and application) and a declared
+    column absent from the files raises ``ValueError``.
     """
     path = table_path(root, name)
     declared = schema_of(name)
-    if check:
+    key = (spark.sparkContext.applicationId, path)
+    if check and key not in _CHECKED:
         present = set(spark.read.parquet(path).schema.fieldNames())
         missing = [f for f in declared.fieldNames() if f not in present]
         if missing:
             raise ValueError(f"{name}: declared columns missing from {path}: {missing}")
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)

@@ -76,3 +76,13 @@ def test_merge_suffixes_and_null_keys(spark):
     assert merge(left, right, ["k"], ["key"], null_safe=False).count() == 1
     same = merge(left, right.withColumnRenamed("key", "k"), ["k"])
     assert same.columns == ["k", "name", "v_x", "v_y"]
+
+
+def test_read_table_rejects_missing_declared_column(spark):
+    from gridspark.sources.tables import read_table
+
+    run = new_run_dir(spark, "missing_col")
+    spark.createDataFrame([(1, 2022)], "year BIGINT, school STRING").selectExpr("year", "CAST(school AS STRING) AS school") \
+        .write.parquet(os.path.join(run, "talent.parquet"))
+    with pytest.raises(ValueError):
+        read_table(spark, run, "talent")
