@@ -56,3 +56,4 @@ def _orderable(df: DataFrame, c: str) -> bool:
         return True
 
     return ok(df.schema[c].dataType)
+

@@ -75,7 +75,7 @@ SCHEMAS: dict[str, str] = {
 
 def schema_of(name: str) -> T.StructType:
     """The declared schema of a landed dataset."""
-    return T._parse_datatype_string(SCHEMAS[name])
+    return T.StructType.fromDDL(SCHEMAS[name])
 
 
 def table_path(root: str, name: str) -> str:
