@@ -109,9 +109,25 @@ def test_ridge_and_ols_match_numpy(prepared):
     ols = M.fit_linear("ols_scaled", prepared)
     fitted = X @ np.array(ols.coefficients) + ols.intercept
     ref = np.linalg.lstsq(np.c_[X, np.ones(len(y))], y, rcond=None)[0]
-    # 67 rows and 62 features: the normal equations square a large condition number, so fitted
-    # values agree with an orthogonal least-squares solve to about 1e-6, not machine precision.
-    assert np.abs(fitted - np.c_[X, np.ones(len(y))] @ ref).max() < 1e-5
+    assert np.abs(fitted - np.c_[X, np.ones(len(y))] @ ref).max() < 1e-6
+    raw = M.fit_linear("ols_raw", prepared)
+    Xr, _ = _np(prepared, "x")
+    assert np.abs(Xr @ np.array(raw.coefficients) + raw.intercept - np.c_[Xr, np.ones(len(y))] @ np.linalg.lstsq(np.c_[Xr, np.ones(len(y))], y, rcond=None)[0]).max() < 1e-6
+
+
+def test_least_squares_with_collinear_and_constant_features(spark):
+    from gridspark.operators.least_squares import fit_least_squares
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(1)
+    a = rng.normal(size=30) * 1000 + 2018
+    X = np.c_[a, 2 * a, np.full(30, 7.0), rng.normal(size=30)]
+    y = 0.5 * a + X[:, 3] + rng.normal(size=30) * 0.1
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(X, y)], "xa ARRAY<DOUBLE>, label DOUBLE")
+    b, c = fit_least_squares(df.select(array_to_vector("xa").alias("x"), "label"), "x", "label")
+    ref = np.linalg.lstsq(np.c_[X - X.mean(0), np.ones(30)], y - y.mean(), rcond=None)[0]
+    assert np.abs((X - X.mean(0)) @ b - (X - X.mean(0)) @ ref[:4]).max() < 1e-6
+    assert abs(b[2]) < 1e-12
 
 
 def test_lasso_matches_coordinate_descent(prepared):
