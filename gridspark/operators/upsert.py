@@ -11,7 +11,9 @@ of a batch of rows:
    replaces exactly those bucket folders with dynamic partition overwrite.
 
 Untouched buckets are never read or rewritten, so the cost of a batch grows with the batch and the
-buckets it lands in, not with the table. Re-applying a batch, or applying batches in another order
+buckets it lands in, not with the table. Writes use the ``rebalance`` hint on the bucket column:
+rows of a bucket stay together where they fit, and adaptive execution splits an oversized bucket
+over several tasks and files instead of sending it through one. Re-applying a batch, or applying batches in another order
 or split, gives the same table: the merge is a per-key maximum. If a run dies between the two
 writes, re-running the same batch completes it.
 """
@@ -79,7 +81,7 @@ def upsert(
         return
     if not table_exists(spark, path):
         # A new table: nothing stored to merge with, so the merged batch is written in place.
-        merge(staged).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        merge(staged).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
     if not touched:
@@ -87,9 +89,9 @@ def upsert(
     stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
     merged = merge(stored.unionByName(staged))
     staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+        spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     )
     _delete_own(spark, staging)
@@ -115,7 +117,7 @@ def replace_groups(
     staged = rows.withColumn(BUCKET, bucket)
     if not table_exists(spark, path):
         if not staged.isEmpty():
-            staged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+            staged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     touched = [r[0] for r in affected.select(BUCKET).distinct().collect()]
     if not touched:
@@ -124,12 +126,12 @@ def replace_groups(
     kept = stored.join(affected, keys + [BUCKET], "left_anti")
     merged = kept.unionByName(staged)
     staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     written = spark.read.parquet(staging)
     # A touched bucket left with no rows still has to be emptied in the table.
     empty = [b for b in touched if b not in {r[0] for r in written.select(BUCKET).distinct().collect()}]
     (
-        written.repartition(BUCKET).write.mode("overwrite")
+        written.hint("rebalance", BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     )
     for b in empty:
