@@ -46,13 +46,12 @@ def test_upsert_is_idempotent_and_order_free(spark, mid):
 
 def test_upsert_never_replaces_with_older_row(spark):
     path = new_run_dir(spark, "upsert_older")
-    schema = "id BIGINT, v STRING, fetched_at TIMESTAMP"
     new = spark.createDataFrame([(1, "new", "2024-01-02 00:00:00")], "id BIGINT, v STRING, fetched_at STRING").selectExpr("id", "v", "CAST(fetched_at AS TIMESTAMP) AS fetched_at")
     old = spark.createDataFrame([(1, "old", "2024-01-01 00:00:00"), (2, "x", "2024-01-01 00:00:00")], "id BIGINT, v STRING, fetched_at STRING").selectExpr("id", "v", "CAST(fetched_at AS TIMESTAMP) AS fetched_at")
     upsert(spark, path, new, ["id"], ["fetched_at"])
     upsert(spark, path, old, ["id"], ["fetched_at"])
     got = {r.id: r.v for r in read_keyed(spark, path).collect()}
-    assert got == {1: "new", 2: "x"} and schema
+    assert got == {1: "new", 2: "x"}
 
 
 def test_team_stat_wide_rejects_case_clash(spark):
