@@ -222,3 +222,28 @@ def test_test_rows_never_affect_scaling(spark, mid):
     b = S.scaled(changed).where("split = 'train'").select("school", "year", "features")
     norm = lambda df: sorted((r.school, r.year, tuple(sorted((k, round(v, 9)) for k, v in r.features.items()))) for r in df.collect())
     assert norm(a) == norm(b)
+
+
+def _planted(spark, n=240):
+    # Made-up rows for the test: the label is 1 exactly when feature "a" exceeds 0.5.
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(n):
+        a, b = float(rng.random()), float(rng.random())
+        rows.append((f"s{i}", 2000 + i % 5, int(a > 0.5), {"a": a, "b": b}))
+    df = spark.createDataFrame(rows, "school STRING, year BIGINT, improvement BIGINT, features MAP<STRING,DOUBLE>")
+    return M.prepare(S.with_split(df))
+
+
+def test_trees_beat_the_mean_on_a_planted_signal(spark):
+    p = _planted(spark)
+    test = p.test
+    var = test.agg(F.var_pop("label")).first()[0]
+    for model in (M.random_forest_model(p), M.gradient_boosting_model(p)):
+        table = M._tree_table(spark, p, model)
+        rows = table.collect()
+        mse = rows[0].mse
+        assert mse < 0.5 * var
+        imp = {r.feature: r.importance for r in rows}
+        assert imp["a"] > imp["b"] and abs(sum(imp.values()) - 1) < 1e-9 and min(imp.values()) >= 0
+    assert test.count() == math.ceil(240 / 5)
