@@ -91,7 +91,7 @@ def upsert(
     staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
     merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
+        spark.read.schema(merged.schema).parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     )
     _delete_own(spark, staging)
@@ -127,7 +127,8 @@ def replace_groups(
     merged = kept.unionByName(staged)
     staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
     merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    written = spark.read.parquet(staging)
+    # With the schema given, a staging folder left without files (every row removed) reads as empty.
+    written = spark.read.schema(merged.schema).parquet(staging)
     # A touched bucket left with no rows still has to be emptied in the table.
     empty = [b for b in touched if b not in {r[0] for r in written.select(BUCKET).distinct().collect()}]
     (

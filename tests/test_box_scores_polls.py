@@ -73,3 +73,23 @@ def test_box_score_points_sum_duplicate_school_and_single_team(spark):
     ).selectExpr("id", "season", "week", "CAST(fetched_at AS TIMESTAMP) AS fetched_at", "teams")
     got = sorted(tuple(r) for r in B.box_score_team_games_from(df).collect())
     assert got == [(2022, 1, 1, "A", 7, 0, 1), (2022, 1, 1, "B", 0, 7, 0), (2022, 1, 2, "C", 9, 0, 1)]
+
+
+def test_replace_groups_removes_emptied_groups_and_keeps_others(spark):
+    from gridspark.operators.upsert import replace_groups
+
+    path = new_run_dir(spark, "replace_groups")
+    schema = "year BIGINT, team STRING, game_id BIGINT, v BIGINT"
+    first = spark.createDataFrame([(2022, "A", 1, 10), (2022, "A", 2, 11), (2022, "B", 1, 20), (2023, "C", 5, 30)], schema)
+    replace_groups(spark, path, first, first, ["year", "team"], buckets=2)
+    # Team A's season now has one corrected game; team B's season has no rows left at all.
+    new_rows = spark.createDataFrame([(2022, "A", 2, 99)], schema)
+    groups = spark.createDataFrame([(2022, "A"), (2022, "B")], "year BIGINT, team STRING")
+    replace_groups(spark, path, new_rows, groups, ["year", "team"], buckets=2)
+    got = sorted(tuple(r) for r in read_keyed(spark, path).select("year", "team", "game_id", "v").collect())
+    assert got == [(2022, "A", 2, 99), (2023, "C", 5, 30)]
+    # Each group alone in its own bucket: emptying the only group of a bucket leaves it empty.
+    solo = new_run_dir(spark, "replace_groups_solo")
+    replace_groups(spark, solo, first.where("team = 'B'"), first.where("team = 'B'"), ["year", "team"], buckets=1)
+    replace_groups(spark, solo, spark.createDataFrame([], schema), groups.where("team = 'B'"), ["year", "team"], buckets=1)
+    assert spark.read.schema(first.schema).parquet(solo).count() == 0
