@@ -82,5 +82,8 @@ def fit_logistic_newton(
         w, obj, g, H = cand, c_obj, c_g, c_H
         if small_step or (flat and np.max(np.abs(g)) <= 1e-8 * max(1.0, abs(obj))):
             break
+    else:
+        data.unpersist()
+        raise RuntimeError(f"The logistic fit has not reached its optimum after {max_iter} steps")
     data.unpersist()
     return w[:d], float(w[d]), it

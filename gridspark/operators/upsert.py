@@ -1,21 +1,24 @@
 """Upserting into a keyed Parquet table.
 
-A keyed table is stored as Parquet, hash-bucketed on its key into ``bucket=<n>`` folders. An upsert
-of a batch of rows:
+A keyed table is stored as Parquet, hash-bucketed on its key into ``bucket=<n>`` folders. The number of buckets is stored with
+the table. An upsert of a batch of rows:
 
 1. finds the buckets the batch touches (a distinct over a bounded number of bucket ids);
 2. reads only those buckets of the stored table (partition pruning) and merges them with the batch,
    keeping per key the row with the greatest ordering value, or any one row when rows of a key are
    identical;
-3. writes the merged buckets to a staging folder inside the table (hidden from readers), then
-   replaces exactly those bucket folders with dynamic partition overwrite.
+3. writes the merged buckets to a staging folder inside the table (hidden from readers) and marks it complete;
+4. replaces exactly those bucket folders with dynamic partition overwrite.
 
 Untouched buckets are never read or rewritten, so the cost of a batch grows with the batch and the
 buckets it lands in, not with the table. Writes use the ``rebalance`` hint on the bucket column:
 rows of a bucket stay together where they fit, and adaptive execution splits an oversized bucket
 over several tasks and files instead of sending it through one. Re-applying a batch, or applying batches in another order
-or split, gives the same table: the merge is a per-key maximum. If a run dies between the two
-writes, re-running the same batch completes it.
+or split, gives the same table: the merge is a per-key maximum.
+
+Replacing folders is not atomic. If a run dies in step 4, buckets may be missing from the table, but the complete staging folder
+still holds them, and the next change to the table applies it first. A staging folder without the mark has changed nothing and is
+ignored.
 """
 
 from __future__ import annotations
@@ -24,77 +27,149 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridspark.operators.latest import latest_per_key
 
 BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+_STAGING, _APPLIED, _COUNT = "_staging-", "_applied-", "_buckets-"
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the current call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file; its name is the message."""
+    fs, p = _file_system(spark, path)
+    fs.create(p, True).close()
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table holds or has held rows, counting a change that a stopped run left behind."""
+    return any(n.startswith((f"{BUCKET}=", _STAGING)) for n in _names(spark, path))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """The stored table without its bucket column."""
+    finish_leftovers(spark, path)
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def _bucket_count(spark: SparkSession, path: str, asked: int | None) -> int:
+    """The table's number of buckets, stored on its first change; another number later is an error."""
+    stored = [int(n.removeprefix(_COUNT)) for n in _names(spark, path) if n.startswith(_COUNT)]
+    if not stored:
+        _mark(spark, os.path.join(path, f"{_COUNT}{asked or DEFAULT_BUCKETS}"))
+        return asked or DEFAULT_BUCKETS
+    if asked and asked != stored[0]:
+        raise ValueError(f"{path} has {stored[0]} buckets, not {asked}; write its rows to a new table to change that")
+    return stored[0]
+
+
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    (
+        rows.hint("rebalance", BUCKET).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    )
+
+
+def _replace_buckets(spark: SparkSession, path: str, merged: DataFrame, touched: list[int]) -> None:
+    """Make ``merged`` the whole content of the ``touched`` buckets."""
+    name = f"{_STAGING}{uuid.uuid4().hex[:12]}"
+    staging = os.path.join(path, name)
+    _write_buckets(merged, os.path.join(staging, "rows"))
+    for b in touched:
+        _mark(spark, os.path.join(staging, f"touched-{b}"))
+    _mark(spark, os.path.join(staging, "complete"))
+    _apply(spark, path, name, merged.schema)
+    fs, p = _file_system(spark, staging)
+    fs.delete(p, True)
+
+
+def _apply(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> None:
+    """Put the buckets of a complete staging folder into the table."""
+    staging = os.path.join(path, name)
+    rows = os.path.join(staging, "rows")
+    touched = {int(n.removeprefix("touched-")) for n in _names(spark, staging) if n.startswith("touched-")}
+    filled = {int(n.removeprefix(f"{BUCKET}=")) for n in _names(spark, rows) if n.startswith(f"{BUCKET}=")}
+    if filled:
+        written = (spark.read.schema(schema) if schema else spark.read).parquet(rows)
+        schema = written.schema
+        _write_buckets(written, path)
+    for b in touched - filled:
+        # A bucket left without rows is emptied by writing no rows to it.
+        folder = os.path.join(path, f"{BUCKET}={b}")
+        if _exists(spark, folder):
+            fields = schema or spark.read.parquet(path).schema
+            none = spark.createDataFrame([], T.StructType([f for f in fields if f.name != BUCKET]))
+            none.coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def finish_leftovers(spark: SparkSession, path: str) -> None:
+    """Apply the complete change, if any, that a stopped run has not finished."""
+    names = _names(spark, path)
+    for name in (n for n in names if n.startswith(_STAGING)):
+        done = _APPLIED + name.removeprefix(_STAGING)
+        if done not in names and _exists(spark, os.path.join(path, name, "complete")):
+            _apply(spark, path, name)
+            _mark(spark, os.path.join(path, done))
+
+
 def upsert(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path`` (created if absent).
 
     With ``order`` a stored row is replaced only by a row with a greater ordering value; without
-    it, rows sharing a key are taken to be identical and one of them is kept.
+    it, rows sharing a key are taken to be identical and one of them is kept. ``buckets`` sets the number of buckets of a
+    new table (64 by default).
     """
     keys = list(keys)
-    bucket = F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
-    staged = batch.withColumn(BUCKET, bucket)
+    finish_leftovers(spark, path)
+    if batch.isEmpty():
+        return
+    staged = batch.withColumn(BUCKET, _bucket_of(keys, _bucket_count(spark, path, buckets)))
 
     def merge(rows: DataFrame) -> DataFrame:
         if order:
             return latest_per_key(rows, keys + [BUCKET], list(order))
         return rows.dropDuplicates(keys + [BUCKET])
 
-    if batch.isEmpty():
-        return
     if not table_exists(spark, path):
         # A new table: nothing stored to merge with, so the merged batch is written in place.
-        merge(staged).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        _write_buckets(merge(staged), path)
         return
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
     stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = merge(stored.unionByName(staged))
-    staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.schema(merged.schema).parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    )
-    _delete_own(spark, staging)
+    _replace_buckets(spark, path, merge(stored.unionByName(staged)), touched)
 
 
 def replace_groups(
@@ -103,7 +178,7 @@ def replace_groups(
     rows: DataFrame,
     groups: DataFrame,
     group_keys: Sequence[str],
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> None:
     """Replace every stored row of the groups listed in ``groups`` by ``rows`` (rows of those groups).
 
@@ -112,31 +187,17 @@ def replace_groups(
     with none.
     """
     keys = list(group_keys)
-    bucket = F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
+    finish_leftovers(spark, path)
+    bucket = _bucket_of(keys, _bucket_count(spark, path, buckets))
     affected = groups.select(*keys).distinct().withColumn(BUCKET, bucket)
     staged = rows.withColumn(BUCKET, bucket)
     if not table_exists(spark, path):
         if not staged.isEmpty():
-            staged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+            _write_buckets(staged, path)
         return
     touched = [r[0] for r in affected.select(BUCKET).distinct().collect()]
     if not touched:
         return
     stored = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
     kept = stored.join(affected, keys + [BUCKET], "left_anti")
-    merged = kept.unionByName(staged)
-    staging = os.path.join(path, f"_staging-{uuid.uuid4().hex[:12]}")
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    # With the schema given, a staging folder left without files (every row removed) reads as empty.
-    written = spark.read.schema(merged.schema).parquet(staging)
-    # A touched bucket left with no rows still has to be emptied in the table.
-    empty = [b for b in touched if b not in {r[0] for r in written.select(BUCKET).distinct().collect()}]
-    (
-        written.hint("rebalance", BUCKET).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    )
-    for b in empty:
-        # Overwrite the emptied bucket with a schema-only file set.
-        spark.createDataFrame([], written.drop(BUCKET).schema).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(path, f"{BUCKET}={b}"))
-    _delete_own(spark, staging)
+    _replace_buckets(spark, path, kept.unionByName(staged), touched)

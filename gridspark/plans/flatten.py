@@ -85,7 +85,7 @@ def flatten_and_fill(df: DataFrame, method: str) -> DataFrame:
 def flattened_rows_per_record(method: str):
     """Rows the flatten job emits for one landed record, as a column expression (no explode)."""
     def n(arr):
-        return F.coalesce(F.size(arr), F.lit(0))
+        return F.when(arr.isNull(), 0).otherwise(F.size(arr))
 
     def total(arr, per):
         return F.aggregate(F.coalesce(arr, F.array()), F.lit(0).cast("bigint"), lambda acc, x: acc + per(x))
@@ -167,6 +167,11 @@ def flatten_recruiting_teams(spark: SparkSession, root: str) -> DataFrame:
     return _job("recruiting_teams")(spark, root)
 
 
+def flatten_advanced_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Advanced game statistics, one row per game and team, both sides' figures as path-named columns, filled."""
+    return _job("advanced_stats")(spark, root)
+
+
 AUDITED = ("games", "team_stats", "player_stats", "rankings", "drives", "recruiting_teams")
 
 
@@ -206,7 +211,7 @@ def rerun_partition(
     keys = list(dataset.partition_by)
     sub = "/".join(f"{k}={values[k]}" for k in keys)
     path = os.path.join(out_root, "flattened", dataset.folder, sub)
-    write_csv(flat.drop(*keys).coalesce(1), path)
+    write_csv(flat.drop(*keys).repartition(1), path)
 
 
 def weekly_partition_rerun(spark: SparkSession, root: str) -> DataFrame:

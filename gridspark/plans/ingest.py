@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.functions.json_body import is_valid_body, record_count
+from gridspark.functions.json_body import record_count, record_texts
 from gridspark.functions.names import standardize_name
 from gridspark.plans.flatten import WEEKLY_DATASETS
 from gridspark.session import new_run_dir
@@ -81,7 +81,6 @@ def season_requests(seasons: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
         "endpoint", "year", "path",
         F.concat(F.lit(base_url + "/"), F.col("path"), F.lit("?year="), y).alias("url"),
         F.concat(F.lit("raw/"), F.col("endpoint"), F.lit("/"), y, F.lit("/"), F.col("endpoint"), F.lit("_"), y, F.lit(".json")).alias("storage_key"),
-        F.concat(F.lit("fetch_and_upload_"), F.col("endpoint"), F.lit("_"), y).alias("task_id"),
     )
 
 
@@ -125,13 +124,12 @@ def weekly_fetch_resume(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_attempts(responses: DataFrame) -> DataFrame:
     """Adds ``good``, ``valid_body``, ``n_records`` and a rejection ``reason`` to each attempt."""
-    valid = is_valid_body("body")
-    return responses.select(
+    valid = F.col("n_records").isNotNull()
+    return responses.withColumn("n_records", record_count("body")).select(
         "*",
         valid.alias("valid_body"),
         ((F.col("status") == 200) & valid).alias("good"),
         F.when(F.col("status") != 200, F.lit("http_status")).when(~valid, F.lit("invalid_json")).alias("reason"),
-        record_count("body").alias("n_records"),
     )
 
 
@@ -140,43 +138,45 @@ def _latest(cond: Column, *fields: str) -> Column:
     return F.max(F.when(cond, F.struct(F.col("requested_at"), F.col("response_id"), *[F.col(f) for f in fields])))
 
 
-def landed_bodies(responses: DataFrame) -> DataFrame:
-    """Per request with a good attempt: its latest good attempt, body unchanged."""
-    a = classify_attempts(responses)
-    per = a.groupBy(*REQUEST_KEY).agg(_latest(F.col("good"), "n_records", "body").alias("g"))
+def landed_bodies(attempts: DataFrame) -> DataFrame:
+    """Per request with a good attempt: its latest good attempt, body unchanged. Takes classified attempts."""
+    per = attempts.groupBy(*REQUEST_KEY).agg(_latest(F.col("good"), "n_records", "body").alias("g"))
     return per.where(F.col("g").isNotNull()).select(
         *REQUEST_KEY, "g.response_id", "g.requested_at", "g.n_records", "g.body"
     )
 
 
-def rejected_attempts(responses: DataFrame) -> DataFrame:
-    """Every attempt that is not good, with its status and reason."""
-    a = classify_attempts(responses)
-    return a.where(~F.col("good")).select("response_id", *REQUEST_KEY, "requested_at", "status", "reason")
+def rejected_attempts(attempts: DataFrame) -> DataFrame:
+    """Every attempt that is not good, with its status and reason. Takes classified attempts."""
+    return attempts.where(~F.col("good")).select("response_id", *REQUEST_KEY, "requested_at", "status", "reason")
 
 
-def land_season_bodies(spark: SparkSession, responses: DataFrame, out_root: str) -> tuple[str, str]:
+def land_season_bodies(spark: SparkSession, attempts: DataFrame, out_root: str) -> tuple[str, str]:
     """Write each request's landed body under ``raw/endpoint=/season=/conference=`` and quarantine
-    the rejected attempts. Landed partitions are replaced on a re-run, never appended to.
+    the rejected attempts. Landed partitions are replaced on a re-run, never appended to. Takes classified attempts.
     """
     raw = os.path.join(out_root, "raw")
     quarantine = os.path.join(out_root, "quarantine")
-    bodies = landed_bodies(responses)
+    bodies = landed_bodies(attempts)
     (
         bodies.select("endpoint", "season", F.coalesce("conference", F.lit("__independents__")).alias("conference"), "body")
         .repartition("endpoint", "season", "conference")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("endpoint", "season", "conference").text(raw)
     )
-    rejected_attempts(responses).write.mode("overwrite").parquet(quarantine)
+    rejected_attempts(attempts).write.mode("overwrite").parquet(quarantine)
     return raw, quarantine
 
 
 def season_response_landing(spark: SparkSession, root: str) -> DataFrame:
     """The latest good body of each season request; bodies landed and rejects quarantined."""
-    responses = read_table(spark, root, "api_responses")
-    land_season_bodies(spark, responses, new_run_dir(spark, "season_response_landing"))
-    return landed_bodies(responses)
+    run = new_run_dir(spark, "season_response_landing")
+    # Bodies are parsed once; landing, quarantine and result all read the classified attempts.
+    classified = os.path.join(run, "attempts")
+    classify_attempts(read_table(spark, root, "api_responses")).write.parquet(classified)
+    attempts = spark.read.parquet(classified)
+    land_season_bodies(spark, attempts, run)
+    return landed_bodies(attempts)
 
 
 def season_fetch_resume(spark: SparkSession, root: str) -> DataFrame:
@@ -222,10 +222,9 @@ def body_records(bodies: DataFrame) -> DataFrame:
 
     Adds ``record`` (a VARIANT) next to the body's identifying columns.
     """
-    v = F.try_parse_json("body")
-    elems = F.when(F.col("body").rlike(r"^\s*\["), F.variant_get(v, "$", "array<variant>")).otherwise(F.array(v))
     keep = [c for c in bodies.columns if c != "body"]
-    return bodies.select(*keep, F.explode(elems).alias("record"))
+    texts = bodies.select(*keep, F.explode(record_texts("body")).alias("record"))
+    return texts.withColumn("record", F.parse_json("record"))
 
 
 def _typed_leaves(dtype: T.StructType, path: list[str]) -> list[tuple[list[str], T.DataType]]:
@@ -272,7 +271,7 @@ def records_from_bodies(bodies: DataFrame, schema: T.StructType, required: dict[
 def season_body_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed, flattened season records parsed from the landed ``records`` bodies."""
     responses = read_table(spark, root, "api_responses").where(F.col("endpoint") == "records")
-    bodies = landed_bodies(responses).select("response_id", F.col("conference").alias("request_conference"), "body")
+    bodies = landed_bodies(classify_attempts(responses)).select("response_id", F.col("conference").alias("request_conference"), "body")
     good, bad = records_from_bodies(bodies, schema_of("records"), {"year": INTEGRAL, "team": r"^STRING$"})
     bad.write.mode("overwrite").parquet(os.path.join(new_run_dir(spark, "season_body_records"), "quarantine"))
     return good

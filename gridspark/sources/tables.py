@@ -2,7 +2,7 @@
 
 Every landed table is read with its declared schema, so that a job sees the same types whatever
 the files infer, and only the columns a plan touches are scanned (Parquet column pruning and
-nested-field pruning apply). ``read_table`` also checks that each declared top-level column
+nested-field pruning apply). ``read_table`` also checks that each declared column and nested field
 exists in the files: a missing path is an error, never a silent column of nulls.
 """
 
@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 
 CLOCK = "STRUCT<minutes: BIGINT, seconds: BIGINT>"
 SPLIT = "STRUCT<games: BIGINT, wins: BIGINT, losses: BIGINT, ties: BIGINT>"
+DOWNS = "STRUCT<ppa: DOUBLE, successRate: DOUBLE>"
+ADVANCED = (
+    "STRUCT<plays: BIGINT, drives: BIGINT, ppa: DOUBLE, successRate: DOUBLE, explosiveness: DOUBLE, "
+    f"standardDowns: {DOWNS}, passingDowns: {DOWNS}>"
+)
 
 # Declared schemas of the weekly and season feeds, as landed.
 SCHEMAS: dict[str, str] = {
@@ -53,6 +58,10 @@ SCHEMAS: dict[str, str] = {
     "recruiting_teams": (
         "year BIGINT, week BIGINT, rank BIGINT, team STRING, points DOUBLE, fetched_at TIMESTAMP"
     ),
+    "advanced_stats": (
+        "gameId BIGINT, season BIGINT, week BIGINT, team STRING, opponent STRING, "
+        f"offense {ADVANCED}, defense {ADVANCED}, fetched_at TIMESTAMP"
+    ),
     "records": (
         "year BIGINT, teamId BIGINT, team STRING, conference STRING, division STRING, "
         f"expectedWins DOUBLE, total {SPLIT}, conferenceGames {SPLIT}, homeGames {SPLIT}, "
@@ -82,6 +91,31 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def missing_paths(declared: T.DataType, present: T.DataType, path: str = "") -> list[str]:
+    """Fields of ``declared``, at any depth, that ``present`` lacks."""
+    if isinstance(declared, T.ArrayType):
+        return missing_paths(declared.elementType, getattr(present, "elementType", T.NullType()), path)
+    if not isinstance(declared, T.StructType):
+        return []
+    known = {f.name: f.dataType for f in getattr(present, "fields", [])}
+    found = []
+    for f in declared.fields:
+        here = f"{path}.{f.name}" if path else f.name
+        found += missing_paths(f.dataType, known[f.name], here) if f.name in known else [here]
+    return found
+
+
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Raise ``ValueError`` if the files under ``path`` lack a field that dataset ``name`` declares."""
+    key = (spark.sparkContext.applicationId, path)
+    if key in _CHECKED:
+        return
+    missing = missing_paths(schema_of(name), spark.read.parquet(path).schema)
+    if missing:
+        raise ValueError(f"{name}: declared fields missing from {path}: {missing}")
+    _CHECKED.add(key)
+
+
 # Paths already checked in this application, so repeated jobs skip the footer read.
 _CHECKED: set[tuple[str, str]] = set()
 
@@ -90,15 +124,9 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     """Read landed dataset ``name`` under ``root`` with its declared schema.
 
     With ``check`` the file footers are consulted (once per path and application) and a declared
-    column absent from the files raises ``ValueError``.
+    field absent from the files, nested ones included, raises ``ValueError``.
     """
     path = table_path(root, name)
-    declared = schema_of(name)
-    key = (spark.sparkContext.applicationId, path)
-    if check and key not in _CHECKED:
-        present = set(spark.read.parquet(path).schema.fieldNames())
-        missing = [f for f in declared.fieldNames() if f not in present]
-        if missing:
-            raise ValueError(f"{name}: declared columns missing from {path}: {missing}")
-        _CHECKED.add(key)
-    return spark.read.schema(declared).parquet(path)
+    if check:
+        check_schema(spark, path, name)
+    return spark.read.schema(schema_of(name)).parquet(path)

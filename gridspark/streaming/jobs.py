@@ -31,19 +31,39 @@ from gridspark.plans.flatten import flatten_and_fill
 from gridspark.plans.games import team_form_from
 from gridspark.plans.polls import RELEASE_KEY
 from gridspark.session import new_run_dir
-from gridspark.sources.tables import schema_of
+from gridspark.sources.tables import check_schema, schema_of, table_path
 
+#: Landed bytes that one batch takes.
+BATCH_BYTES = 8 * 1024**3
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A landed table under ``root`` as a file stream with its declared schema.
 
-    The table's files are ``<name>.parquet`` or ``<name>-<part>.parquet``; each batch takes up to
-    ``files_per_batch`` new files.
+    The table is a folder ``<name>.parquet`` of part files, as Spark writes it, or files ``<name>.parquet`` and
+    ``<name>-<part>.parquet``. Each batch takes new files of up to ``batch_bytes`` together, one at least, so a backlog is
+    caught up in few large merges. A declared field that the files lack is an error.
     """
-    return (
-        spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-        .option("maxFilesPerTrigger", files_per_batch).parquet(root)
-    )
+    reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", batch_bytes)
+    path = table_path(root, name)
+    if is_folder(spark, path):
+        check_schema(spark, path, name)
+        return reader.parquet(path)
+    files = os.path.join(root, f"{{{name},{name}-*}}.parquet")
+    if any_file(spark, files):
+        check_schema(spark, files, name)
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(root)
+
+
+def any_file(spark: SparkSession, pattern: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
@@ -68,7 +88,9 @@ def stream_flatten(spark: SparkSession, source: DataFrame, method: str, out: str
 def stream_upsert(spark: SparkSession, source: DataFrame, table: str, checkpoint: str, keys: list[str], order: list[str]) -> None:
     """Upsert every micro-batch into the keyed table at ``table``."""
     def apply(batch: DataFrame, epoch: int) -> None:
+        batch.persist()  # a merge reads its batch several times
         upsert(batch.sparkSession, table, batch, keys, order)
+        batch.unpersist()
 
     run_available(source.writeStream.foreachBatch(apply), checkpoint)
 
@@ -76,16 +98,25 @@ def stream_upsert(spark: SparkSession, source: DataFrame, table: str, checkpoint
 def stream_team_form(spark: SparkSession, source: DataFrame, games_table: str, form_table: str, checkpoint: str) -> None:
     """Keep current games and the form features of every affected team-season up to date."""
     def apply(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        revise(batch, epoch)
+        batch.unpersist()
+
+    def revise(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         sides = ["season", "home_team", "away_team"]
         before = None
-        if table_exists(s, games_table):
-            # The stored versions of this batch's games, written out before the upsert replaces
-            # them, so that a lost executor recomputes them from this copy and not the new table.
-            prior = os.path.join(form_table + "-prior", f"epoch={epoch}")
+        # The stored versions of this batch's games, written out before the upsert replaces
+        # them, so that a lost executor recomputes them from this copy and not the new table. If the
+        # batch is replayed after a stop, the table may already have its new versions, so a complete copy stays.
+        prior = os.path.join(form_table + "-prior", f"epoch={epoch}")
+        if is_folder(s, os.path.join(prior, "complete")):
+            before = s.read.parquet(os.path.join(prior, "rows"))
+        elif table_exists(s, games_table):
             (read_keyed(s, games_table).join(batch.select("id").distinct(), "id", "left_semi")
-             .select("id", *sides).write.mode("overwrite").parquet(prior))
-            before = s.read.parquet(prior)
+             .select("id", *sides).write.mode("overwrite").parquet(os.path.join(prior, "rows")))
+            s.range(0).write.mode("overwrite").parquet(os.path.join(prior, "complete"))
+            before = s.read.parquet(os.path.join(prior, "rows"))
         upsert(s, games_table, batch, ["id"], ["fetched_at"])
         current = read_keyed(s, games_table)
         touched = current.join(batch.select("id").distinct(), "id", "left_semi").select("id", *sides)

@@ -117,3 +117,32 @@ def test_weekly_partition_rerun_replaces_only_that_partition(spark, mid):
     assert others.exceptAll(out.where(~((F.col("season") == 2022) & (F.col("week") == 5)))).count() == 0
     n_current = con.execute("SELECT count(DISTINCT id) FROM games WHERE season = 2022 AND week = 5").fetchall()[0][0]
     assert out.where((F.col("season") == 2022) & (F.col("week") == 5)).count() == n_current
+
+
+@pytest.mark.parametrize(
+    ("name", "cut", "path"),
+    [
+        ("team_stats", "transform(teams, t -> struct(t.schoolId, t.school, t.conference, t.homeAway, t.stats)) AS teams", "teams.points"),
+        ("games", "struct(venue.id, venue.name) AS venue", "venue.size"),
+    ],
+)
+def test_a_missing_nested_field_is_an_error(spark, small, tmp_path, name, cut, path):
+    from gridspark.sources.tables import read_table as read
+    from gridspark.streaming.jobs import stream_table
+
+    whole = read(spark, small, name)
+    column = path.split(".")[0]
+    whole.drop(column).join(whole.selectExpr("id", "fetched_at", cut), ["id", "fetched_at"]).limit(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (read, stream_table):
+        with pytest.raises(ValueError, match=path):
+            job(spark, str(tmp_path), name)
+
+
+def test_advanced_stats_are_flat_and_filled(spark, small):
+    from gridspark.plans.flatten import flatten_advanced_stats
+    from gridspark.sources.tables import read_table as read
+
+    flat = flatten_advanced_stats(spark, small)
+    assert {"offense_standardDowns_ppa", "defense_passingDowns_successRate", "gameId"} <= set(flat.columns)
+    assert flat.count() == read(spark, small, "advanced_stats").count()
+    assert flat.where("offense_ppa IS NULL OR offense_standardDowns_ppa IS NULL").isEmpty()

@@ -70,3 +70,40 @@ def test_stream_survives_restart_and_out_of_order_batches(spark, mid):
     assert_same(got, mid, read_sql(G.__file__, "team_form_features"))
     current = read_keyed(spark, games_table).select(*G.read_table(spark, mid, "games").columns)
     assert spark_rows(current) == spark_rows(G.games_current(spark, mid))
+
+
+def test_streams_read_a_folder_of_part_files(spark, small, tmp_path):
+    from gridspark.sources.tables import read_table as read
+
+    read(spark, small, "games").repartition(7).write.parquet(str(tmp_path / "games.parquet"))
+    assert spark_rows(J.games_stream_upsert(spark, str(tmp_path))) == spark_rows(G.games_current(spark, small))
+
+
+def test_a_correction_replayed_after_a_stop_leaves_no_stale_row(spark, small, tmp_path, monkeypatch):
+    """The job dies between its two table writes, after a correction gave a game another home team."""
+    from pyspark.sql import functions as F
+
+    from gridspark.sources.tables import read_table as read
+
+    landing = tmp_path / "landing"
+    games = read(spark, small, "games").where("season = 2022")
+    games.write.parquet(str(landing / "games.parquet"))
+    tables = [str(tmp_path / x) for x in ("games", "form", "ckpt")]
+    run = lambda: J.stream_team_form(spark, J.stream_table(spark, str(landing), "games"), *tables)
+    run()
+    one = games.where("season_type = 'regular' AND completed AND home_points IS NOT NULL").orderBy("id").limit(1)
+    corrected = one.withColumn("home_team", F.lit("Made-up Team")).withColumn("fetched_at", F.expr("timestamp '2030-01-01'"))
+    corrected.write.mode("append").parquet(str(landing / "games.parquet"))
+    real = J.replace_groups
+
+    def dies(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(J, "replace_groups", dies)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(J, "replace_groups", real)
+    run()
+    got = read_keyed(spark, tables[1]).select(*G.TEAM_GAME_COLUMNS, *G.FEATURES)
+    whole = read(spark, str(landing), "games", check=False)
+    assert spark_rows(got) == spark_rows(G.team_form_from(whole).select(*G.TEAM_GAME_COLUMNS, *G.FEATURES))

@@ -1,0 +1,66 @@
+"""Keyed tables: merging, bucket counts and runs that stop half-way."""
+
+from __future__ import annotations
+
+import pytest
+
+from gridspark.operators import upsert as module
+from gridspark.operators.upsert import read_keyed, replace_groups, upsert
+
+
+class Stopped(Exception):
+    pass
+
+
+def rows(spark, data):
+    return spark.createDataFrame(data, "id long, version long, team string")
+
+
+def content(spark, path):
+    return sorted(tuple(r) for r in read_keyed(spark, path).select("id", "version", "team").collect())
+
+
+def test_latest_version_wins_in_any_order(spark, tmp_path):
+    path = str(tmp_path / "table")
+    upsert(spark, path, rows(spark, [(k, 1, "a") for k in range(50)]), ["id"], ["version"])
+    upsert(spark, path, rows(spark, [(3, 5, "b"), (60, 1, "c")]), ["id"], ["version"])
+    upsert(spark, path, rows(spark, [(3, 4, "late"), (3, 5, "b")]), ["id"], ["version"])
+    assert content(spark, path) == sorted([(k, 1, "a") for k in range(50) if k != 3] + [(3, 5, "b"), (60, 1, "c")])
+
+
+def test_bucket_count_belongs_to_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    upsert(spark, path, rows(spark, [(k, 1, "a") for k in range(30)]), ["id"], ["version"], buckets=8)
+    with pytest.raises(ValueError, match="has 8 buckets"):
+        upsert(spark, path, rows(spark, [(1, 2, "a")]), ["id"], ["version"], buckets=16)
+    upsert(spark, path, rows(spark, [(k, 2, "b") for k in range(30)]), ["id"], ["version"])
+    assert content(spark, path) == [(k, 2, "b") for k in range(30)]
+
+
+def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, tmp_path, monkeypatch):
+    """The run dies with a complete staging folder and, as a half-done replacement leaves it, a bucket gone from the table."""
+    path = str(tmp_path / "table")
+    upsert(spark, path, rows(spark, [(k, 1, "a") for k in range(40)]), ["id"], ["version"], buckets=2)
+    real = module._apply
+
+    def dies(session, table, name, schema=None):
+        (tmp_path / "table" / "bucket=0").rename(tmp_path / "gone")
+        raise Stopped
+
+    monkeypatch.setattr(module, "_apply", dies)
+    with pytest.raises(Stopped):
+        upsert(spark, path, rows(spark, [(k, 2, "b") for k in range(0, 40, 2)]), ["id"], ["version"])
+    monkeypatch.setattr(module, "_apply", real)
+    upsert(spark, path, rows(spark, [(100, 1, "new")]), ["id"], ["version"])
+    expected = sorted([(k, 2 - k % 2, "ba"[k % 2]) for k in range(40)] + [(100, 1, "new")])
+    assert content(spark, path) == expected
+    upsert(spark, path, rows(spark, [(0, 3, "c")]), ["id"], ["version"])  # the leftover is not applied again
+    assert content(spark, path) == sorted([(0, 3, "c"), *expected[1:]])
+
+
+def test_a_group_without_new_rows_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "table")
+    upsert(spark, path, rows(spark, [(1, 1, "a"), (2, 1, "a"), (3, 1, "b")]), ["team"], buckets=4)
+    groups = spark.createDataFrame([("a",), ("b",)], "team string")
+    replace_groups(spark, path, rows(spark, [(9, 1, "b")]), groups, ["team"])
+    assert content(spark, path) == [(9, 1, "b")]
