@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm.common import read_table
+from gridspark.llm.common import let, read_table
 from gridspark.session import new_run_dir
 
 BREAK = "\r\n"
@@ -27,16 +27,16 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 of a payload in upper-case base 32, as WARC headers have it."""
-    digits = F.sha1(payload)
     alphabet = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
-    def digit(k: Column) -> Column:
+    def digit(digits: Column, k: Column) -> Column:
         # Five hexadecimal digits are 20 bits, which make four digits of base 32.
         bits = F.conv(F.substring(digits, (k / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
         value = F.floor(bits / F.pow(F.lit(32), 3 - k % 4)).cast("int") % 32
         return F.substring(alphabet, value + 1, F.lit(1))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), digit), "")
+    places = F.sequence(F.lit(0), F.lit(31))
+    return let(F.sha1(payload), lambda digits: F.array_join(F.transform(places, lambda k: digit(digits, k)), ""))
 
 
 def resolve_revisits(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
