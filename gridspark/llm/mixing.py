@@ -30,16 +30,18 @@ def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
 def with_targets(cells: DataFrame, targets: dict[str, dict[str, float]], smoothing: float) -> DataFrame:
     """``cells`` with ``target_<margin>``: the share of all tokens that the cell's source, language or topic shall have.
 
-    Margins without given targets get their actual shares raised to ``smoothing`` (1 keeps them, 0 makes them equal).
-    Values that given targets leave out get none of the mix. Shares are scaled to add up to one over the values present.
+    For margins without given targets, the tokens of each combination are raised to ``smoothing`` (1 keeps the actual shares, 0
+    makes combinations equal) and summed. Such margins always agree with each other, even where a language has one source
+    only. Values that given targets leave out get none of the mix. Shares are scaled to add up to one over the values present.
     """
     for m in MARGINS:
-        sums = cells.groupBy(F.col(m).alias("value")).agg(F.sum("tokens").alias("held"))
+        smoothed = F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(smoothing)))
+        sums = cells.groupBy(F.col(m).alias("value")).agg(F.sum(smoothed).alias("smoothed"))
         if m in targets:
             wish = F.create_map(*[F.lit(x) for pair in targets[m].items() for x in pair])
-            wished = F.when(F.col("held") > 0, F.coalesce(F.try_element_at(wish, F.col("value")), F.lit(0.0)))
+            wished = F.when(F.col("smoothed").isNotNull(), F.try_element_at(wish, F.col("value")))
         else:
-            wished = F.when(F.col("held") > 0, F.pow("held", F.lit(smoothing)))
+            wished = F.col("smoothed")
         shares = sums.select("value", F.coalesce(wished, F.lit(0.0)).alias("wish"))
         whole = shares.agg(F.sum("wish").alias("whole"))
         shares = shares.join(F.broadcast(whole)).select(

@@ -46,3 +46,11 @@ def test_contradictory_targets_are_refused(make_docs):
     docs = make_docs([(1, "a b", "en", "x"), (2, "c d", "de", "y")])
     with pytest.raises(ValueError, match="can't all be met"):
         mix(docs, {"source": {"x": 0.9, "y": 0.1}, "lang": {"en": 0.1, "de": 0.9}}).collect()
+
+
+def test_languages_that_depend_on_the_source_can_be_mixed(make_docs, prose):
+    rows = [(k, prose(k, 20), *[("en", "x"), ("en", "x"), ("en", "y"), ("de", "z")][k % 4]) for k in range(40)]
+    mixed = mix(make_docs(rows), smoothing=0.5).cache()
+    by_source, by_lang = shares(mixed, "source"), shares(mixed, "lang")
+    assert by_lang["de"] == pytest.approx(by_source["z"])
+    assert by_source["x"] / by_source["z"] == pytest.approx(2**0.5, rel=0.02)
