@@ -112,7 +112,11 @@ def run_flatten(spark: SparkSession, raw: DataFrame, dataset: WeeklyDataset, out
     flat = flatten_and_fill(observed, dataset.method).observe(flat_obs, F.count(F.lit(1)).alias("rows_flattened"))
     path = os.path.join(out_root, "flattened", dataset.folder)
     write_csv(flat, path, dataset.partition_by)
-    counts = {"dataset": dataset.folder, **read_obs.get, **flat_obs.get}
+    if spark.read.text(path).isEmpty():
+        # Spark drops a plan that turns out to give no rows, and its observations with it.
+        counts = {"dataset": dataset.folder, "records_read": raw.count(), "rows_flattened": 0}
+    else:
+        counts = {"dataset": dataset.folder, **read_obs.get, **flat_obs.get}
     spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(os.path.join(path, "_row_counts"))
     return flatten_and_fill(raw, dataset.method), counts
 
