@@ -74,9 +74,10 @@ def log_count_ratios(sets: list[np.ndarray], labels: np.ndarray, smoothing: floa
     """How much likelier each feature is in texts labelled 1 than in those labelled 0."""
     shares = []
     for label in (1, 0):
-        chosen = [s for s, y in zip(sets, labels) if y == label]
-        counts = np.bincount(np.concatenate([*chosen, np.empty(0, np.int64)]).astype(np.int64), minlength=FEATURES)
-        shares.append((counts + smoothing) / (len(chosen) + 2 * smoothing))
+        counts = np.zeros(FEATURES, np.int64)
+        for features in (s for s, y in zip(sets, labels) if y == label):
+            counts[features] += 1  # a text has each feature once
+        shares.append((counts + smoothing) / ((labels == label).sum() + 2 * smoothing))
     return np.log(shares[0] / shares[1])
 
 
@@ -85,7 +86,7 @@ def dual_coordinate_descent(
 ) -> np.ndarray:
     """Weights that minimise ``|w|^2 / 2 + penalty * sum(hinge loss)`` over unit-length rows; the last weight is the intercept."""
     signs = np.where(labels == 1, 1.0, -1.0)
-    rows = [np.append(s, FEATURES) for s in sets]
+    rows = [np.append(s, np.int32(FEATURES)) for s in sets]
     values = [unit(scale, s) for s in sets]
     weights, dual = np.zeros(FEATURES + 1), np.zeros(len(sets))
     norms = [float(v @ v) for v in values]
