@@ -2,8 +2,8 @@
 
 Text that belongs together sits at the same kind of place in a page: all paragraphs of an article share the path from the root to
 them, and so do all menu entries. So text length and punctuation are summed per tag path, not per node. The two ratios are smoothed
-along the page, fused into one score, and paths above a threshold select content nodes. The article is the element that
-holds most of the selected text; everything in it counts, down to its one-word paragraphs, except for parts that name
+along the page, fused into one score, and paths above a threshold select content nodes. The article is what the page marks as
+one, if that holds most of the selected text, or else the innermost element that holds all of it; everything in it counts, down to its one-word paragraphs, except for parts that name
 themselves as something else (menus, adverts, comments).
 """
 
@@ -156,10 +156,9 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
             selected += len(text)
             for e in element.ancestors():
                 e.selected += len(text)
-    # The innermost element with most of the selected text, or the article around it.
     holders = [e for e in max((e for e, _ in found), key=lambda e: _depth(e, selected)).ancestors() if 2 * e.selected > selected]
-    holder = next((e for e in holders if e.tag not in LEAVES), holders[-1])
-    holder = next((e for e in holder.ancestors() if e.tag in ARTICLES), holder)
+    whole = next(e for e in holders if e.selected == selected and e.tag not in LEAVES)
+    holder = next((e for e in holders if e.tag in ARTICLES), whole)
     return " ".join(text for element, text in found if any(e is holder for e in element.ancestors()))
 
 

@@ -30,6 +30,13 @@ def test_article_without_its_surroundings(frame):
     assert main_text(PAGE % (frame % STORY)) == TEXT
 
 
+@pytest.mark.parametrize("part", ["<div><p>%s</p></div>", "<blockquote><p>%s</p></blockquote>", "<table><tr><td>%s</td></tr></table>"])
+def test_article_in_several_parts_is_whole(part):
+    long, short = "A long part, with commas. " * 24, "A shorter part, also with commas. " * 12
+    html = f"<div><h1>Title</h1>{part % long}<div><p>{short}</p></div><p>End.</p></div>"
+    assert main_text(PAGE % html) == " ".join(f"Title {long} {short} End.".split())
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
