@@ -63,6 +63,15 @@ def item_sketches(items: DataFrame) -> DataFrame:
     return items.select(F.explode(chosen).alias("shingle"), "item_id", size.alias("item_size"))
 
 
+def texts_to_verify(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``doc_key``, ``item_id``, ``text``: each candidate text once per item, however many documents are copies of it."""
+    own = candidates.groupBy(F.col("doc_key").alias("own_key")).agg(F.min("doc_id").alias("own_id"))
+    is_own = (F.col("doc_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id"))
+    keyed = docs.select("doc_id", text_key(F.col("text")).alias("doc_key"), "text")
+    texts = keyed.join(own, is_own, "left_semi").select("doc_key", "text").dropDuplicates(["doc_key"])
+    return candidates.select("doc_key", "item_id").distinct().join(texts, "doc_key")
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
     """Pairs of documents and the items they contain: ``doc_id``, ``item_id``, ``containment`` (0.8 to 1), ``doc_key``.
 
@@ -82,13 +91,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: float = 0
     )
     candidates = saved(found, "contamination-candidates")
     contained = (
-        docs.select(key, "text")
-        .join(candidates.select("doc_key", "item_id"), "doc_key")
+        texts_to_verify(docs, candidates)
         .join(known, "item_id")
         .select("doc_key", "item_id", "item_shingles", document_shingles(tokens).alias("doc_shingles"))
         .select("doc_key", "item_id", _share("item_shingles", "doc_shingles").alias("containment"))
         .where(F.col("containment") >= containment)
-        .distinct()
     )
     return candidates.join(contained, ["doc_key", "item_id"]).select("doc_id", "item_id", "containment", "doc_key")
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from gridspark.llm.contamination import find_contamination
+from gridspark.llm.contamination import find_contamination, texts_to_verify
 
 
 def contained(docs, items, least=0.8):
@@ -44,6 +44,15 @@ def test_matches_comparing_all_pairs(spark, make_docs, prose):
     assert all(0.8 <= r.containment <= 1 for r in found)
 
 
+def test_copies_are_verified_once(spark, make_docs, prose):
+    text = f"{prose(1, 200)} {prose(2, 30)}"
+    docs = make_docs([(k // 2, text) for k in range(40)] + [(None, text), (None, prose(3, 50))])
+    items = spark.createDataFrame([(7, prose(2, 30))], "item_id long, text string")
+    found = find_contamination(docs, items)
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.item_id) for r in found.collect()) == [(False, k, 7) for k in range(20)] + [(True, 0, 7)]
+    assert [(r.item_id, r.text) for r in texts_to_verify(docs, found).collect()] == [(7, text)]
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(make_docs([(1, "some text")]), none).collect() == []
