@@ -88,8 +88,9 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 
 
 def fit_trees(labelled: DataFrame, sample_rows: int, trees: int, depth: int) -> PipelineModel | None:
-    """Trees for ``blocked`` (0 or 1), fitted to at most ``sample_rows`` rows; None if all labels are the same."""
-    chosen = labelled.select("blocked", *FEATURES, F.xxhash64("url").alias("draw")).orderBy("draw", "blocked").limit(sample_rows)
+    """Trees for ``blocked`` (0 or 1), fitted to at most ``sample_rows`` different URLs; None if all labels are the same."""
+    different = labelled.select("url", "blocked", *FEATURES).dropDuplicates(["url"])
+    chosen = different.select("blocked", *FEATURES, F.xxhash64("url").alias("draw")).orderBy("draw", "blocked").limit(sample_rows)
     sample = saved(chosen.drop("draw"), "url-sample")
     if sample.select("blocked").distinct().count() < 2:
         return None

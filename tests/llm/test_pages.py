@@ -98,6 +98,14 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     assert learned == ["block"] * 20 + ["allow"] * 20
 
 
+def test_copies_of_a_url_take_no_place_in_the_sample(spark):
+    known = [f"https://bad.org/{'win-99-' * 9}{k}?a=1&b=2&c=3" for k in range(30)] + [f"https://news.com/page{k}" for k in range(30)]
+    new = f"https://other.net/{'win-77-' * 9}1?a=1&b=2&c=3"
+    pages = spark.createDataFrame([(0, new), *((1, u) for u in known * 40)], "page_id long, url string")
+    found = filter_urls(pages, [("allow", "com/"), ("block", "bad.org/")], sample_rows=40)
+    assert [r.verdict for r in found.where("page_id = 0").collect()] == ["block"]
+
+
 def test_urls_without_labels_are_allowed(spark):
     pages = spark.createDataFrame([(1, "http://x.org/a"), (1, "http://x.org/a")], "page_id long, url string")
     assert [r.verdict for r in filter_urls(pages).collect()] == ["allow", "allow"]
