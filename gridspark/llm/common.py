@@ -57,3 +57,17 @@ def text_key(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """Lower-case words without punctuation, so that typography does not hide a copied passage."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{M}\\p{N}]+"), "")
+
+
+def with_group_facts(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """``rows`` with the columns of their group, or nulls where ``groups`` has no row for their ``key``. A null key is a key too.
+
+    ``groups`` has one row per key, with its number of rows in ``size``. Groups of more than a thousandth of the ``total`` rows
+    number less than 1,000, however large the input, so those are broadcast. Only the rows of smaller groups are shuffled by key.
+    """
+    groups = groups.withColumnRenamed(key, "group_key")
+    large = F.col(size) * 1000 > total
+    hot, others = F.broadcast(groups.where(large)), groups.where(~large)
+    same = F.col(key).eqNullSafe(F.col("group_key"))
+    spread = rows.join(hot, same).drop("group_key")
+    return spread.unionByName(rows.join(hot, same, "left_anti").join(others, same, "left").drop("group_key"))
