@@ -8,7 +8,7 @@ whole-stage code generation and keep column names with any characters intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,3 +49,15 @@ def fill_numeric(df: DataFrame, nan_too: bool = True) -> DataFrame:
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Remove rows with a null in any of ``keys`` (for feeds where a record without its key is unusable)."""
     return df.na.drop(how="any", subset=keys)
+
+
+def null_columns(df: DataFrame) -> Column:
+    """The names of a row's null columns, to be kept beside values that are filled later."""
+    names = [F.when(F.col(_q(c)).isNull(), F.lit(c)) for c in df.columns]
+    return F.array_compact(F.array(*names)).cast("array<string>")
+
+
+def restore_nulls(df: DataFrame, names: str) -> DataFrame:
+    """``df`` with nulls again in the columns that the array in column ``names`` lists, and without that column."""
+    kept = [c for c in df.columns if c != names]
+    return df.select(*[F.when(~F.array_contains(names, c), F.col(_q(c))).alias(c) for c in kept])

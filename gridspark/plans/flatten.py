@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions.nulls import fill_by_type
+from gridspark.functions.nulls import fill_by_type, null_columns
 from gridspark.operators.flatten import flatten_structs, unnest
 from gridspark.session import new_run_dir
 from gridspark.sources.csv import csv_schema, read_csv, restore_types, write_csv
@@ -78,8 +78,12 @@ def flatten(df: DataFrame, method: str) -> DataFrame:
     return flatten_structs(df)
 
 
-def flatten_and_fill(df: DataFrame, method: str) -> DataFrame:
-    return fill_by_type(flatten(df, method))
+def flatten_and_fill(df: DataFrame, method: str, nulls: str | None = None) -> DataFrame:
+    """Flat rows without nulls. With ``nulls`` a column of that name lists the columns that were null, so that a game not yet played
+    differs from one that ended 0:0.
+    """
+    flat = flatten(df, method)
+    return fill_by_type(flat.withColumn(nulls, null_columns(flat)) if nulls else flat)
 
 
 def flattened_rows_per_record(method: str):
@@ -99,9 +103,13 @@ def flattened_rows_per_record(method: str):
     return F.lit(1).cast("bigint")
 
 
-def run_flatten(spark: SparkSession, raw: DataFrame, dataset: WeeklyDataset, out_root: str) -> tuple[DataFrame, dict]:
+def run_flatten(
+    spark: SparkSession, raw: DataFrame, dataset: WeeklyDataset, out_root: str, nulls: str | None = None
+) -> tuple[DataFrame, dict]:
     """Flatten ``raw``, write it under ``out_root/flattened/<folder>``, and return it with row counts.
 
+    ``nulls`` is explained at ``flatten_and_fill``.
+
     The counts of records read and rows flattened are gathered while the write runs (one pass)
     and stored beside the output as ``_row_counts``.
     """
@@ -109,7 +117,7 @@ def run_flatten(spark: SparkSession, raw: DataFrame, dataset: WeeklyDataset, out
     read_obs = Observation(f"read_{dataset.folder}_{tag}")
     flat_obs = Observation(f"flat_{dataset.folder}_{tag}")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("records_read"))
-    flat = flatten_and_fill(observed, dataset.method).observe(flat_obs, F.count(F.lit(1)).alias("rows_flattened"))
+    flat = flatten_and_fill(observed, dataset.method, nulls).observe(flat_obs, F.count(F.lit(1)).alias("rows_flattened"))
     path = os.path.join(out_root, "flattened", dataset.folder)
     write_csv(flat, path, dataset.partition_by)
     if spark.read.text(path).isEmpty():
@@ -118,7 +126,7 @@ def run_flatten(spark: SparkSession, raw: DataFrame, dataset: WeeklyDataset, out
     else:
         counts = {"dataset": dataset.folder, **read_obs.get, **flat_obs.get}
     spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(os.path.join(path, "_row_counts"))
-    return flatten_and_fill(raw, dataset.method), counts
+    return flatten_and_fill(raw, dataset.method, nulls), counts
 
 
 def read_flattened(spark: SparkSession, out_root: str, folder: str, schema) -> DataFrame:

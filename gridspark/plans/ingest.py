@@ -14,9 +14,9 @@ array or object root.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,8 @@ from gridspark.functions.json_body import record_count, record_texts
 from gridspark.functions.names import standardize_name
 from gridspark.plans.flatten import WEEKLY_DATASETS
 from gridspark.session import new_run_dir
+from gridspark.sources.files import child_names, write_named_files
+from gridspark.sources.http import fetch
 from gridspark.sources.tables import read_table, schema_of
 
 DEFAULT_BASE_URL = "https://api.collegefootballdata.com"
@@ -31,21 +33,8 @@ ARCHIVE_YEARS = (2022, 2023)
 ARCHIVE_WEEKS = (1, 15)
 
 
-@dataclass(frozen=True)
-class SeasonEndpoint:
-    """A season-level endpoint: its storage folder and its URL path."""
-
-    folder: str
-    path: str
-
-
-# The season endpoints as (storage folder, URL path).
-SEASON_ENDPOINTS = (
-    SeasonEndpoint("records", "records"),
-    SeasonEndpoint("stats_season", "stats/season"),
-    SeasonEndpoint("player_returning", "player/returning"),
-    SeasonEndpoint("talent", "talent"),
-)
+#: The season endpoints as their storage folders; in a URL ``_`` is ``/``.
+SEASON_ENDPOINTS = ("records", "stats_season", "player_returning", "talent")
 
 REQUEST_KEY = ["endpoint", "season", "conference"]
 
@@ -72,16 +61,33 @@ def weekly_requests(years: DataFrame, weeks: tuple[int, int] = ARCHIVE_WEEKS, ba
     )
 
 
+def _encoded(text: Column) -> Column:
+    """Text for use in a URL: UTF-8, percent-encoded but for ASCII letters, digits and ``-._~``."""
+    return F.replace(F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
+def with_season_urls(requests: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """``requests`` (columns ``endpoint``, ``season``, ``conference``) with the ``url_path``, ``url`` and ``storage_key`` of each.
+
+    Resume lists have these columns, so they can be fetched as they are. A null conference asks for no conference.
+    """
+    season = F.col("season").cast("string")
+    conference = _encoded(F.col("conference"))
+    path = F.concat(F.lit("/"), F.translate("endpoint", "_", "/"), F.lit("?year="), season)
+    name = F.concat(F.col("endpoint"), F.lit("_"), season)
+    return requests.select(
+        "*",
+        F.concat(path, F.coalesce(F.concat(F.lit("&conference="), conference), F.lit(""))).alias("url_path"),
+        F.concat(F.lit("raw/"), "endpoint", F.lit("/"), season, F.lit("/"), name, F.coalesce(F.concat(F.lit("_"), conference), F.lit("")), F.lit(".json"))
+        .alias("storage_key"),
+    ).withColumn("url", F.concat(F.lit(base_url), "url_path"))
+
+
 def season_requests(seasons: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Every season-level request for the seasons in ``seasons`` (column ``year``): endpoint x year."""
-    eps = F.array(*[F.struct(F.lit(e.folder).alias("endpoint"), F.lit(e.path).alias("path")) for e in SEASON_ENDPOINTS])
-    grid = seasons.select(F.col("year").cast("bigint").alias("year"), F.inline(eps))
-    y = F.col("year").cast("string")
-    return grid.select(
-        "endpoint", "year", "path",
-        F.concat(F.lit(base_url + "/"), F.col("path"), F.lit("?year="), y).alias("url"),
-        F.concat(F.lit("raw/"), F.col("endpoint"), F.lit("/"), y, F.lit("/"), F.col("endpoint"), F.lit("_"), y, F.lit(".json")).alias("storage_key"),
-    )
+    """Every season-level request for the seasons in ``seasons`` (column ``year``): endpoint x year, all conferences at once."""
+    endpoints = F.array(*[F.lit(e) for e in SEASON_ENDPOINTS])
+    grid = seasons.select(F.col("year").cast("bigint").alias("season"), F.explode(endpoints).alias("endpoint"), F.lit(None).cast("string").alias("conference"))
+    return with_season_urls(grid, base_url).select("endpoint", F.col("season").alias("year"), "url", "storage_key")
 
 
 def landed_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -192,6 +198,86 @@ def season_fetch_resume(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------------
+# Fetching until nothing is missing
+
+#: From the requests to call and the number of the round to their answers: the request's columns with ``response_id``, ``status`` and ``body``.
+Answers = Callable[[DataFrame, int], DataFrame]
+
+
+def fetch_until_complete(requests: DataFrame, answers: Answers, out_root: str, max_rounds: int = 20) -> DataFrame:
+    """Call every request of ``requests`` (as ``with_season_urls`` gives them), then again those without a good answer, until none is missing.
+
+    Good bodies land at their storage key below ``out_root`` and each round's calls are logged there, so a stopped run goes on where it was: started again, it
+    calls nothing that has landed. The loop also ends with a round that no request gets an answer in, or after ``max_rounds``. Returns the log, one row per
+    call: the request, ``round``, ``response_id``, ``status`` and ``reason``, which is null for a good answer.
+    """
+    spark = requests.sparkSession
+    log_path = os.path.join(out_root, "calls")
+    columns = [f for f in requests.schema if f.name not in ("status", "body")]
+    schema = T.StructType([*columns]).add("response_id", "long").add("status", "long").add("reason", "string").add("round", "integer")
+    first = 1 + max((int(name.partition("=")[2]) for name in child_names(spark, log_path, "round=")), default=0)
+
+    def log() -> DataFrame:
+        return spark.read.schema(schema).parquet(log_path) if child_names(spark, log_path, "round=") else spark.createDataFrame([], schema)
+
+    for n in range(first, max_rounds + 1):
+        missing = missing_requests(requests, log())
+        if missing.isEmpty():
+            break
+        held = os.path.join(out_root, "answers", f"round={n}")
+        classify_attempts(answers(missing, n)).write.mode("overwrite").parquet(held)
+        got = spark.read.parquet(held)
+        if got.isEmpty():
+            break
+        landed = os.path.join(out_root, "landed", f"round={n}")
+        write_named_files(got.where("good").select("storage_key", "body"), out_root, "storage_key", "body", landed)
+        # The log comes last: a round counts once its bodies have landed.
+        reason = F.when(~F.col("good"), F.col("reason")).alias("reason")
+        got.select(*[c.name for c in columns], "response_id", "status", reason).write.mode("overwrite").parquet(os.path.join(log_path, f"round={n}"))
+    return log()
+
+
+def missing_requests(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """The requests that no logged call got a good answer for, ready to be fetched again."""
+    return requests.join(calls.where("reason IS NULL").select("url_path"), "url_path", "left_anti").select(*requests.columns)
+
+
+def api_answers(**options) -> Answers:
+    """Answers from the API itself; ``options`` are those of ``gridspark.sources.http.fetch``."""
+
+    def answer(missing: DataFrame, _: int) -> DataFrame:
+        return fetch(missing, fail_on_error=False, **options).withColumn("response_id", F.lit(None).cast("long"))
+
+    return answer
+
+
+def recorded_answers(attempts: DataFrame) -> Answers:
+    """Answers from a log of attempts: the n-th call of a request gets its n-th attempt, as long as there is one."""
+    order = Window.partitionBy("url_path").orderBy("requested_at", "response_id")
+    numbered = with_season_urls(attempts).select("url_path", "response_id", "status", "body", F.row_number().over(order).alias("call"))
+
+    def answer(missing: DataFrame, n: int) -> DataFrame:
+        return missing.join(numbered.where(F.col("call") == n).drop("call"), "url_path")
+
+    return answer
+
+
+def season_fetch_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """The season fetch run until nothing obtainable is missing, with the recorded attempts as the server's answers."""
+    run = new_run_dir(spark, "season_fetch_rounds")
+    attempts = read_table(spark, root, "api_responses")
+    requests = with_season_urls(attempts.select(*REQUEST_KEY).distinct())
+    most = attempts.groupBy(*REQUEST_KEY).count().agg(F.max("count")).first()[0] or 0
+    calls = fetch_until_complete(requests, recorded_answers(attempts), run, max_rounds=most)
+    missing_requests(requests, calls).write.parquet(os.path.join(run, "missing"))
+    return calls.groupBy(*REQUEST_KEY, "url_path").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.max_by("status", "round").alias("last_status"),
+        F.max(F.when(F.col("reason").isNull(), F.col("response_id"))).alias("response_id"),
+    )
+
+
 def response_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per endpoint and season: attempts, failures, distinct requests, landed requests and records."""
     a = classify_attempts(read_table(spark, root, "api_responses"))
@@ -220,11 +306,12 @@ INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 def body_records(bodies: DataFrame) -> DataFrame:
     """One row per record of each body: the elements of an array root, or an object root itself.
 
-    Adds ``record`` (a VARIANT) next to the body's identifying columns.
+    Adds ``text``, the record as JSON text, and ``record``, the same as a VARIANT, next to the body's identifying columns. ``record`` is null for
+    JSON that Spark can't hold, such as a number of thousands of digits.
     """
     keep = [c for c in bodies.columns if c != "body"]
-    texts = bodies.select(*keep, F.explode(record_texts("body")).alias("record"))
-    return texts.withColumn("record", F.parse_json("record"))
+    texts = bodies.select(*keep, F.explode(record_texts("body")).alias("text"))
+    return texts.withColumn("record", F.try_parse_json("text"))
 
 
 def _typed_leaves(dtype: T.StructType, path: list[str]) -> list[tuple[list[str], T.DataType]]:
@@ -264,7 +351,7 @@ def records_from_bodies(bodies: DataFrame, schema: T.StructType, required: dict[
     flagged = recs.withColumn("__usable", usable)
     keep = [c for c in bodies.columns if c != "body"]
     good = flagged.where("__usable").select(*keep, *typed_record_columns("record", schema))
-    bad = flagged.where(~F.col("__usable")).select(*keep, F.to_json("record").alias("record"))
+    bad = flagged.where(~F.col("__usable")).select(*keep, F.col("text").alias("record"))
     return good, bad
 
 
