@@ -1,19 +1,16 @@
 """The drive table: landed drive records merged by drive id.
 
 Drives are the largest feed and land with exact repeats. The table is keyed by drive id and
-updated by upsert, so re-landing the same rows, in any order or split, changes nothing. The
-catch-all opponent's drives are kept like any others; the upsert groups by drive id, which is
+repeats are the same row, so landing rows again, in any order or split, changes nothing. The
+catch-all opponent's drives are kept like any others; rows are grouped by drive id, which is
 unique per drive, so no team's volume concentrates in one task.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.operators.upsert import read_keyed, upsert
-from gridspark.session import new_run_dir
+from gridspark.session import stored
 from gridspark.sources.tables import read_table
 
 DRIVE_COLUMNS = (
@@ -25,8 +22,5 @@ DRIVE_COLUMNS = (
 
 
 def drives_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Drive table keyed by drive id: landed drives upserted, exact repeats kept once."""
-    drives = read_table(spark, root, "drives")
-    path = os.path.join(new_run_dir(spark, "drives_upsert"), "drives")
-    upsert(spark, path, drives, ["id"])
-    return read_keyed(spark, path).select(*DRIVE_COLUMNS)
+    """Drive table keyed by drive id: landed drives merged, exact repeats kept once."""
+    return stored(read_table(spark, root, "drives").dropDuplicates(["id"]).select(*DRIVE_COLUMNS), "drives_upsert")

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -68,3 +68,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """``table`` written as Parquet to a fresh folder for ``job`` and read back."""
+    path = os.path.join(new_run_dir(table.sparkSession, job), job)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

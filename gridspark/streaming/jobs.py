@@ -7,11 +7,10 @@ row:
 
 * flattening jobs append flattened rows to a Parquet folder partitioned by season and week; the
   file sink commits each batch exactly once through its metadata log;
-* merge jobs upsert each micro-batch into a keyed table (``foreachBatch``); the merge is a per-key
-  maximum by ``fetched_at``, so re-applying a batch, or seeing rows late or out of order, changes
-  nothing;
-* the form job also upserts games, then recomputes the form features of just the team-seasons a
-  batch touched (including those a corrected game no longer involves) and replaces their rows.
+* jobs for current tables append landings the same way, and readers keep the latest version of each key (``current_rows``), so late, repeated and
+  unordered rows change nothing. To compact such a folder, write its current rows to a new one;
+* the form job recomputes the form features of just the team-seasons a batch touched (including those a corrected game no longer involves).
+  Each batch writes one folder of revisions, which a replay overwrites, and readers keep the last revision of each team-season.
 
 Jobs run with ``availableNow``: they process everything landed so far and stop, which is how a
 scheduled incremental job runs; the same code runs continuously with a processing-time trigger.
@@ -24,13 +23,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridspark.operators.upsert import read_keyed, replace_groups, table_exists, upsert
+from gridspark.operators.form import FEATURES
+from gridspark.operators.latest import latest_per_key
 from gridspark.plans.flatten import flatten_and_fill
-from gridspark.plans.games import team_form_from
+from gridspark.plans.games import TEAM_GAME_COLUMNS, team_form_from
 from gridspark.plans.polls import RELEASE_KEY
 from gridspark.session import new_run_dir
+from gridspark.sources.files import child_names
 from gridspark.sources.tables import check_schema, schema_of, table_path
 
 #: Landed bytes that one batch takes.
@@ -85,53 +87,46 @@ def stream_flatten(spark: SparkSession, source: DataFrame, method: str, out: str
     run_available(flat.writeStream.format("parquet").partitionBy("season", "week").outputMode("append"), checkpoint, out)
 
 
-def stream_upsert(spark: SparkSession, source: DataFrame, table: str, checkpoint: str, keys: list[str], order: list[str]) -> None:
-    """Upsert every micro-batch into the keyed table at ``table``."""
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch.persist()  # a merge reads its batch several times
-        upsert(batch.sparkSession, table, batch, keys, order)
-        batch.unpersist()
+def stream_landings(source: DataFrame, out: str, checkpoint: str) -> None:
+    """Append every landing to the Parquet folder ``out``, each exactly once."""
+    run_available(source.writeStream.format("parquet").outputMode("append"), checkpoint, out)
 
-    run_available(source.writeStream.foreachBatch(apply), checkpoint)
 
+def current_rows(spark: SparkSession, landings: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest version by ``fetched_at`` of each key among the landings in a folder; none if nothing has landed."""
+    if not child_names(spark, landings, ""):
+        return spark.createDataFrame([], schema)
+    return latest_per_key(spark.read.schema(schema).parquet(landings), keys, ["fetched_at"])
 
-def stream_team_form(spark: SparkSession, source: DataFrame, games_table: str, form_table: str, checkpoint: str) -> None:
-    """Keep current games and the form features of every affected team-season up to date."""
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        revise(batch, epoch)
-        batch.unpersist()
+
+def stream_team_form(source: DataFrame, games: str, form: str, checkpoint: str) -> None:
+    """Keep game landings in ``games`` and revisions of team form in ``form``, one folder per batch in each; ``current_form`` reads the result."""
+    schema = source.schema
 
     def revise(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        sides = ["season", "home_team", "away_team"]
-        before = None
-        # The stored versions of this batch's games, written out before the upsert replaces
-        # them, so that a lost executor recomputes them from this copy and not the new table. If the
-        # batch is replayed after a stop, the table may already have its new versions, so a complete copy stays.
-        prior = os.path.join(form_table + "-prior", f"epoch={epoch}")
-        if is_folder(s, os.path.join(prior, "complete")):
-            before = s.read.parquet(os.path.join(prior, "rows"))
-        elif table_exists(s, games_table):
-            (read_keyed(s, games_table).join(batch.select("id").distinct(), "id", "left_semi")
-             .select("id", *sides).write.mode("overwrite").parquet(os.path.join(prior, "rows")))
-            s.range(0).write.mode("overwrite").parquet(os.path.join(prior, "complete"))
-            before = s.read.parquet(os.path.join(prior, "rows"))
-        upsert(s, games_table, batch, ["id"], ["fetched_at"])
-        current = read_keyed(s, games_table)
-        touched = current.join(batch.select("id").distinct(), "id", "left_semi").select("id", *sides)
-        if before is not None:
-            touched = touched.unionByName(before)
-        groups = touched.select(F.col("season").alias("year"), F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
-        involved = current.join(
-            groups.withColumnRenamed("year", "season").withColumnRenamed("team", "home_team"), ["season", "home_team"], "left_semi"
-        ).unionByName(
-            current.join(groups.withColumnRenamed("year", "season").withColumnRenamed("team", "away_team"), ["season", "away_team"], "left_semi")
-        ).dropDuplicates(["id"])
-        rows = team_form_from(involved).join(groups, ["year", "team"], "left_semi")
-        replace_groups(s, form_table, rows, groups, ["year", "team"])
-
-    run_available(source.writeStream.foreachBatch(apply), checkpoint)
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(os.path.join(games, f"epoch={epoch}"))
+        landed = spark.read.schema(T.StructType([*schema, T.StructField("epoch", T.LongType())])).parquet(games)
+        # All versions of the batch's games count, so that a team which a correction took out of a game is revised too.
+        versions = landed.join(landed.where(F.col("epoch") == epoch).select("id").distinct(), "id", "left_semi")
+        groups = versions.select(F.col("season").alias("year"), F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
+        current = latest_per_key(landed.drop("epoch"), ["id"], ["fetched_at"])
+        sides = current.select("id", F.col("season").alias("year"), F.explode(F.array("home_team", "away_team")).alias("team"))
+        involved = current.join(sides.join(groups, ["year", "team"], "left_semi"), "id", "left_semi")
+        # A team-season left without games has one row without a game.
+        rows = groups.join(team_form_from(involved), ["year", "team"], "left")
+        rows.write.mode("overwrite").parquet(os.path.join(form, f"epoch={epoch}"))
+
+    run_available(source.writeStream.foreachBatch(revise), checkpoint)
+
+
+def current_form(spark: SparkSession, form: str) -> DataFrame:
+    """The last revision of every team-season's form."""
+    if not child_names(spark, form, "epoch="):
+        return team_form_from(spark.createDataFrame([], schema_of("games")))
+    revisions = spark.read.parquet(form)
+    last = revisions.groupBy("year", "team").agg(F.max("epoch").alias("epoch"))
+    return revisions.join(last, ["year", "team", "epoch"], "left_semi").where("game_id IS NOT NULL").select(*TEAM_GAME_COLUMNS, *FEATURES)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -167,28 +162,26 @@ def player_stats_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
     return _flatten_job("player_stats", "player_stats", PLAYER_STATS_COLUMNS)(spark, root)
 
 
+def _current(spark: SparkSession, root: str, name: str, keys: list[str]) -> DataFrame:
+    landings, checkpoint = _folders(spark, f"{name}_stream_current")
+    source = stream_table(spark, root, name)
+    stream_landings(source, landings, checkpoint)
+    return current_rows(spark, landings, source.schema, keys)
+
+
 def games_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Game landings applied as they arrive to a current games table keyed by id."""
-    table, ckpt = _folders(spark, "games_stream_upsert")
-    src = stream_table(spark, root, "games")
-    stream_upsert(spark, src, table, ckpt, ["id"], ["fetched_at"])
-    return read_keyed(spark, table).select(*src.columns)
+    return _current(spark, root, "games", ["id"])
 
 
 def rankings_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """The flattened current poll standings, maintained as releases and their re-landings arrive."""
-    table, ckpt = _folders(spark, "rankings_stream_latest")
-    src = stream_table(spark, root, "rankings")
-    stream_upsert(spark, src, table, ckpt, RELEASE_KEY, ["fetched_at"])
-    return flatten_and_fill(read_keyed(spark, table).select(*src.columns), "rankings")
+    return flatten_and_fill(_current(spark, root, "rankings", RELEASE_KEY), "rankings")
 
 
 def team_form_stream(spark: SparkSession, root: str) -> DataFrame:
     """Team form features kept up to date as game landings stream in, corrections revising later games."""
     run = new_run_dir(spark, "team_form_stream")
-    games_table, form_table, ckpt = (os.path.join(run, p) for p in ("games", "form", "checkpoint"))
-    stream_team_form(spark, stream_table(spark, root, "games"), games_table, form_table, ckpt)
-    from gridspark.plans.games import TEAM_GAME_COLUMNS
-    from gridspark.operators.form import FEATURES
-
-    return read_keyed(spark, form_table).select(*TEAM_GAME_COLUMNS, *FEATURES)
+    games, form, checkpoint = (os.path.join(run, p) for p in ("games", "form", "checkpoint"))
+    stream_team_form(stream_table(spark, root, "games"), games, form, checkpoint)
+    return current_form(spark, form)

@@ -212,6 +212,19 @@ def test_binned_auc_close_to_exact_on_many_scores(spark):
     assert abs(binned_auc(spark, df, "label", "score").first().auc - exact_auc(df, "label", "score")) <= 0.002
 
 
+def test_binned_auc_of_crowded_scores(spark):
+    """Nearly all scores within a thousandth of 0 or 1, and many tied."""
+    rng = np.random.default_rng(6)
+    y = rng.integers(0, 2, 20_000)
+    near = np.clip(rng.normal(y * 4e-4 + 3e-4, 3e-4, len(y)), 1e-9, 1e-3)
+    scores = np.where(rng.random(len(y)) < 0.5, near, 1 - 1e-3 + near)
+    scores[rng.random(len(y)) < 0.2] = 5e-4
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, scores)], "label INT, score DOUBLE")
+    row = binned_auc(spark, df, "label", "score").first()
+    assert abs(row.auc - exact_auc(df, "label", "score")) < 0.001 and row.thresholds <= 1000
+    assert binned_auc(spark, df.limit(0), "label", "score").first().auc is None
+
+
 def test_test_rows_never_affect_scaling(spark, mid):
     m = S.with_split(S.training_matrix_from(S.season_team_table(spark, mid)))
     changed = m.withColumn(

@@ -5,10 +5,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from gridspark.operators.upsert import read_keyed
+from gridspark.plans import box_scores as B
+from gridspark.plans import drives as D
 from gridspark.plans import flatten as FL
 from gridspark.plans import games as G
 from gridspark.session import new_run_dir
+from gridspark.sources.tables import schema_of
 from gridspark.streaming import jobs as J
 from tests.conftest import assert_same, read_sql, spark_rows
 
@@ -60,16 +62,15 @@ def test_stream_survives_restart_and_out_of_order_batches(spark, mid):
     for p in parts[:2]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     games_table, form_table, ckpt = (os.path.join(run, x) for x in ("games", "form", "ckpt"))
-    J.stream_team_form(spark, J.stream_table(spark, landing, "games"), games_table, form_table, ckpt)
+    J.stream_team_form(J.stream_table(spark, landing, "games"), games_table, form_table, ckpt)
     # Stop, land the rest, restart from the same checkpoint; then restart once more with nothing new.
     for p in parts[2:]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
-    J.stream_team_form(spark, J.stream_table(spark, landing, "games"), games_table, form_table, ckpt)
-    J.stream_team_form(spark, J.stream_table(spark, landing, "games"), games_table, form_table, ckpt)
-    got = read_keyed(spark, form_table).select(*G.TEAM_GAME_COLUMNS, *G.FEATURES)
+    J.stream_team_form(J.stream_table(spark, landing, "games"), games_table, form_table, ckpt)
+    J.stream_team_form(J.stream_table(spark, landing, "games"), games_table, form_table, ckpt)
+    got = J.current_form(spark, form_table)
     assert_same(got, mid, read_sql(G.__file__, "team_form_features"))
-    current = read_keyed(spark, games_table).select(*G.read_table(spark, mid, "games").columns)
-    assert spark_rows(current) == spark_rows(G.games_current(spark, mid))
+    landings = os.path.join(run, "landings")
 
 
 def test_streams_read_a_folder_of_part_files(spark, small, tmp_path):
@@ -89,21 +90,51 @@ def test_a_correction_replayed_after_a_stop_leaves_no_stale_row(spark, small, tm
     games = read(spark, small, "games").where("season = 2022")
     games.write.parquet(str(landing / "games.parquet"))
     tables = [str(tmp_path / x) for x in ("games", "form", "ckpt")]
-    run = lambda: J.stream_team_form(spark, J.stream_table(spark, str(landing), "games"), *tables)
+    run = lambda: J.stream_team_form(J.stream_table(spark, str(landing), "games"), *tables)
     run()
     one = games.where("season_type = 'regular' AND completed AND home_points IS NOT NULL").orderBy("id").limit(1)
     corrected = one.withColumn("home_team", F.lit("Made-up Team")).withColumn("fetched_at", F.expr("timestamp '2030-01-01'"))
     corrected.write.mode("append").parquet(str(landing / "games.parquet"))
-    real = J.replace_groups
+    real = J.team_form_from
 
     def dies(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(J, "replace_groups", dies)
+    monkeypatch.setattr(J, "team_form_from", dies)
     with pytest.raises(Exception, match="stopped"):
         run()
-    monkeypatch.setattr(J, "replace_groups", real)
+    monkeypatch.setattr(J, "team_form_from", real)
     run()
-    got = read_keyed(spark, tables[1]).select(*G.TEAM_GAME_COLUMNS, *G.FEATURES)
+    got = J.current_form(spark, tables[1])
     whole = read(spark, str(landing), "games", check=False)
     assert spark_rows(got) == spark_rows(G.team_form_from(whole).select(*G.TEAM_GAME_COLUMNS, *G.FEATURES))
+
+
+def test_current_games_survive_restarts_and_any_order(spark, mid, tmp_path):
+    landing, later, out = tmp_path / "landing", tmp_path / "later", str(tmp_path / "out")
+    landing.mkdir()
+    later.mkdir()
+    parts = _land_in_parts(mid, str(later), "games", 5, seed=9)
+    for landed in (parts[3:], parts[:3], []):
+        for p in landed:
+            os.rename(p, landing / os.path.basename(p))
+        source = J.stream_table(spark, str(landing), "games")
+        J.stream_landings(source, out, str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(out).count() == G.read_table(spark, mid, "games").count()
+    assert spark_rows(J.current_rows(spark, out, source.schema, ["id"])) == spark_rows(G.games_current(spark, mid))
+
+
+def test_older_landing_never_replaces_a_newer_one(spark, tmp_path):
+    versions = [[(1, "new", "2024-01-02")], [(1, "old", "2024-01-01"), (2, "x", "2024-01-01")]]
+    for rows in versions:
+        landed = spark.createDataFrame(rows, "id BIGINT, v STRING, day STRING").selectExpr("id", "v", "CAST(day AS TIMESTAMP) AS fetched_at")
+        landed.write.mode("append").parquet(str(tmp_path / "landings"))
+    got = J.current_rows(spark, str(tmp_path / "landings"), landed.schema, ["id"])
+    assert {r.id: r.v for r in got.collect()} == {1: "new", 2: "x"}
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name in ("games", "rankings", "team_stats", "drives"):
+        spark.createDataFrame([], schema_of(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    jobs = (J.games_stream_upsert, J.rankings_stream_latest, J.team_form_stream, G.games_current, B.team_stats_current, D.drives_upsert)
+    assert [job(spark, str(tmp_path)).count() for job in jobs] == [0] * 6
