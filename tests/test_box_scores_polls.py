@@ -5,7 +5,6 @@ import pytest
 from gridspark.plans import box_scores as B
 from gridspark.plans import drives as D
 from gridspark.plans import polls as P
-from gridspark.sources.tables import read_table
 from tests.conftest import assert_same, read_sql
 
 
