@@ -71,3 +71,25 @@ def with_group_facts(rows: DataFrame, groups: DataFrame, key: str, size: str, to
     same = F.col(key).eqNullSafe(F.col("group_key"))
     spread = rows.join(hot, same).drop("group_key")
     return spread.unionByName(rows.join(hot, same, "left_anti").join(others, same, "left").drop("group_key"))
+
+
+#: Bits of the filter below: 8 MB, whatever the size of the tables.
+FILTER_BITS = 2**26
+
+
+def mostly_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``, to spare them the shuffle of a join that follows.
+
+    The wanted keys are hashed to one bit each of a bitmap of fixed size, which is broadcast. A row stays if its bit is set. All wanted rows stay, and with them
+    a share of the others that grows with the number of wanted keys: a tenth at seven million.
+    """
+
+    def spot(table: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*[table[k] for k in keys]), F.lit(FILTER_BITS)) + 1
+
+    bucket, position = F.bitmap_bucket_number(spot(wanted)), F.bitmap_bit_position(spot(wanted))
+    bits = F.broadcast(wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bitmap")))
+    place = F.bitmap_bit_position(spot(rows))
+    byte = F.conv(F.hex(F.substring(bits["bitmap"], (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return rows.join(bits, (F.bitmap_bucket_number(spot(rows)) == bits["bucket"]) & is_set, "left_semi")

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm.common import read_table, saved, text_key
+from gridspark.llm.common import mostly_among, read_table, saved, text_key, with_group_facts
 from gridspark.llm.word_hashes import text_groups, words_of
 
 WINDOW = 20
 ANCHOR = 6
 
-#: Rows that share an id are told apart by 24 bits of their text's hash, which window positions carry along.
-_VARIANT_BITS = 24
+#: Rows that share an id are told apart by 34 bits of their text's hash, which window positions carry along.
+_VARIANT_BITS = 34
 
 
 def window_anchors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -117,27 +117,31 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     weight = own.select(F.explode("repeated").alias("anchor")).unionByName(anchors.select("anchor"))
     recurring = weight.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     lists = anchors.join(recurring, "anchor").groupBy("id", "variant").agg(F.collect_set("anchor").alias("anchors"))
+    lists = saved(lists, "passage-recurring-anchors")
 
-    # Both uses of the texts below read one shuffle.
-    dealt = texts.repartition("id", "variant")
-    windows = dealt.join(lists, ["id", "variant"]).mapInArrow(_repeatable_windows, "window long, id long, place long")
-    windows = saved(windows, "passage-windows")
+    def with_texts(found: DataFrame) -> DataFrame:
+        """Only texts that something was found in are shuffled."""
+        return mostly_among(texts, found, ["id", "variant"]).join(found, ["id", "variant"])
+
+    windows = saved(with_texts(lists).mapInArrow(_repeatable_windows, "window long, id long, place long"), "passage-windows")
     start = lambda place: F.shiftright(place, _VARIANT_BITS)
     firsts = (
         windows.groupBy("window")
         .agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("window", F.col("first.id").alias("first_id"), start("first.place").alias("first_start"))
+        .select("window", "n", F.col("first.id").alias("first_id"), start("first.place").alias("first_start"))
     )
+    firsts = saved(firsts, "passage-first-places")
     later = (F.col("id") > F.col("first_id")) | (start("place") > F.col("first_start"))
     repeats = (
-        windows.join(firsts, "window")
+        with_group_facts(windows, firsts, "window", "n", windows.count())
         .where(later)
         .groupBy("id", F.col("place").bitwiseAND(2**_VARIANT_BITS - 1).alias("variant"))
         .agg(F.collect_list(start("place").cast("int")).alias("starts"))
     )
+    repeats = saved(repeats, "passage-repeats")
     schema = "id long, variant long, n_removed long, digest string, kept_text string"
-    cut = dealt.join(repeats, ["id", "variant"]).mapInArrow(_without_windows, schema)
+    cut = with_texts(repeats).mapInArrow(_without_windows, schema)
     if not with_text:
         cut = cut.drop("kept_text")
     cut = cut.dropDuplicates(["id", "variant"]).withColumnRenamed("digest", "cut_digest")
