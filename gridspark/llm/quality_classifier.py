@@ -140,6 +140,19 @@ class QualityModel:
         curve = calibrated(margins((s for s, h in zip(sets, held) if h), scale, weights), labels[held])
         self.scale, self.weights, self.curve = scale.astype(np.float32), weights.astype(np.float32), curve
 
+    @classmethod
+    def uninformed(cls, labels: np.ndarray) -> QualityModel:
+        """A model for labels that are not of both kinds: every text gets the smoothed share of good ones, 0.5 without any label."""
+        model = cls.__new__(cls)
+        model.scale, model.weights = np.zeros(FEATURES, np.float32), np.zeros(FEATURES + 1, np.float32)
+        model.curve = (0.0, float(np.log(((labels == 1).sum() + 1) / ((labels != 1).sum() + 1))))
+        return model
+
+    @property
+    def informed(self) -> bool:
+        """Whether the model tells texts apart at all."""
+        return bool(self.weights.any())
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         margin = margins(feature_sets(texts), self.scale, self.weights)
         return 1 / (1 + np.exp(-np.clip(self.curve[0] * margin + self.curve[1], -30, 30)))
@@ -148,12 +161,13 @@ class QualityModel:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit to at most ``sample_rows`` labelled texts, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``quality``; other columns are ignored, as are null ids and labels. Raises if either
-    label has no text.
+    ``labels`` has ``doc_id`` and ``quality``; other columns are ignored, as are null ids and labels. Of an id that landed several times one
+    text counts. If either label has no text, the model is uninformed.
     """
     known = labels.select("doc_id", "quality").where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +178,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     sample = sample.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     quality = sample["quality"].to_numpy()
     if len(np.unique(quality)) < 2:
-        raise ValueError("Texts of both labels are needed to fit a quality model")
+        return QualityModel.uninformed(quality)
     order = np.random.default_rng(3).permutation(len(quality))
     sets = [s for chunk in sample["found"].chunks for s in _split(chunk)]
     return QualityModel([sets[i] for i in order], quality[order])

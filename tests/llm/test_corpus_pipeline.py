@@ -37,9 +37,8 @@ def test_every_stage_decides_and_clean_documents_stay(spark, make_docs, prose, t
     assert set(kept["source mixing"]) <= clean | {403}
 
 
-def test_empty_input_passes_all_later_stages(spark, make_docs, tmp_path):
+def test_empty_tables_give_an_empty_mix(spark, make_docs, tmp_path):
+    make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    docs = make_docs([])
-    for _, stage in corpus_pipeline.STAGES[1:]:
-        docs = stage(spark, docs, str(tmp_path))
-        assert docs.collect() == []
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

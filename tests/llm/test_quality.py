@@ -79,7 +79,18 @@ def test_classifier_on_held_out_texts(make_docs, prose):
     assert ((odd >= 0) & (odd <= 1)).all()
 
 
-def test_classifier_needs_both_labels(make_docs, prose):
-    docs = make_docs([(1, prose(1, 20))])
-    with pytest.raises(ValueError, match="both labels"):
-        fit_quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+def test_classifier_without_both_labels(make_docs, prose):
+    docs = make_docs([(k, prose(k, 20)) for k in range(3)])
+    model = fit_quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert not model.informed and model.scores(pa.array(["x", None])).tolist() == pytest.approx([0.8, 0.8])
+    none = fit_quality_model(make_docs([]), docs.select("doc_id", F.lit(1).alias("quality")))
+    assert none.scores(pa.array(["x"])).tolist() == [0.5]
+
+
+def test_repeated_rows_of_a_labelled_id_count_once(make_docs, prose):
+    """Thousands of landings of one id fit the same model as one."""
+    once = [(k, prose(k, 30) if k % 2 else "BAD!! " * (k + 5)) for k in range(60)]
+    labels = make_docs(once).select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    texts = pa.array([prose(900, 30), "BAD!! " * 7])
+    models = [fit_quality_model(make_docs(rows), labels) for rows in (once, once + once[:1] * 2000)]
+    assert models[0].scores(texts).tolist() == models[1].scores(texts).tolist()
