@@ -21,10 +21,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, fitted to the labelled ones, scores 0.7 or more."""
+    """Documents that the quality classifier, fitted to the labelled ones, scores 0.7 or more; all, if the labels don't inform it."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), labels)
-    return docs.where(quality_score(model, F.col("text")) >= 0.7)
+    return docs.where(quality_score(model, F.col("text")) >= 0.7) if model.informed else docs
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
