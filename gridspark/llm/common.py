@@ -63,14 +63,19 @@ def with_group_facts(rows: DataFrame, groups: DataFrame, key: str, size: str, to
     """``rows`` with the columns of their group, or nulls where ``groups`` has no row for their ``key``. A null key is a key too.
 
     ``groups`` has one row per key, with its number of rows in ``size``. Groups of more than a thousandth of the ``total`` rows
-    number less than 1,000, however large the input, so those are broadcast. Only the rows of smaller groups are shuffled by key.
+    number less than 1,000, however large the input, so those are broadcast. Their rows then pass the join with the other groups without a
+    match, dealt to all tasks by a hash of their own.
     """
-    groups = groups.withColumnRenamed(key, "group_key")
+    facts = [c for c in groups.columns if c != key]
     large = F.col(size) * 1000 > total
-    hot, others = F.broadcast(groups.where(large)), groups.where(~large)
-    same = F.col(key).eqNullSafe(F.col("group_key"))
-    spread = rows.join(hot, same).drop("group_key")
-    return spread.unionByName(rows.join(hot, same, "left_anti").join(others, same, "left").drop("group_key"))
+    hot = groups.where(large).select(F.col(key).alias("hot_key"), F.struct(*facts).alias("hot"))
+    # The places of smaller groups are all 0, told from a column so that they stay part of the join's key.
+    others = groups.where(~large).select(F.col(key).alias("other_key"), F.least(F.col(size), F.lit(0)).alias("other_place"), F.struct(*facts).alias("other"))
+    found = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
+    place = F.when(F.col("hot").isNotNull(), F.xxhash64(*rows.columns).bitwiseOR(F.lit(1))).otherwise(0)
+    same = F.col(key).eqNullSafe(F.col("other_key")) & (F.col("place_of_row") == F.col("other_place"))
+    both = found.withColumn("place_of_row", place.cast("long")).join(others, same, "left")
+    return both.select(*rows.columns, *[F.coalesce(F.col("hot")[c], F.col("other")[c]).alias(c) for c in facts])
 
 
 #: Bits of the filter below: 8 MB, whatever the size of the tables.
