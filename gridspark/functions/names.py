@@ -33,10 +33,6 @@ def prefix_columns(df: DataFrame, prefix: str, exclude: Iterable[str] = ()) -> D
     return rename_all(df, lambda c: c if c in skip else prefix + c)
 
 
-def drop_by_prefix(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(*[f"`{c}`" for c in df.columns if not c.startswith(prefix)])
-
-
 def drop_strict(df: DataFrame, names: Iterable[str], ignore_missing: Iterable[str] = ()) -> DataFrame:
     """Drop ``names``; a name that is not a column raises unless listed in ``ignore_missing``."""
     names = list(names)

@@ -32,12 +32,6 @@ def parse_number(c: Column | str) -> Column:
     return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")), F.lit(0.0))
 
 
-def parse_number_or_null(c: Column | str) -> Column:
-    """The text read as a double; junk and null give null."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-
-
 def nan_to_null(c: Column | str) -> Column:
     """Doubles: NaN becomes null so that aggregates and comparisons treat it as missing."""
     x = _col(c)
