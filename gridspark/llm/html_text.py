@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -52,16 +51,9 @@ class Element:
     parent: Element | None
     excluded: bool
     in_article: bool
+    path: int
     selected: int = 0
-
-    def ancestors(self) -> Iterator[Element]:
-        node: Element | None = self
-        while node:
-            yield node
-            node = node.parent
-
-    def path(self) -> str:
-        return "/".join(e.tag for e in self.ancestors())
+    inside: bool = False
 
 
 @dataclass
@@ -70,24 +62,33 @@ class Block:
     pieces: list[str] = field(default_factory=list)
 
     def text(self) -> str:
-        return " ".join(unescape("".join(self.pieces)).split())
+        return " ".join(unescape(_HUGE_REFERENCE.sub("\ufffd", "".join(self.pieces))).split())
 
 
-#: Comments, elements whose content is no markup, declarations, and tags. A quoted attribute may hold a ``>``.
+#: Character references to numbers far beyond Unicode, too long for Python to read as numbers.
+_HUGE_REFERENCE = re.compile("&#[0-9]{4000,};?")
+#: A quoted attribute may hold a ``>``; where quotes don't match, the next ``>`` ends the tag.
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+|[^<>]*+"
+#: Comments, elements whose content is no markup, declarations, and tags. No part gives back what it took, so broken pages take no longer.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+|[^<>]*)>",
+    rf"|<(script|style|textarea|title|noscript|template|iframe)\b(?:{_ATTRIBUTES})>.*?(?:</\1\s*+>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks of text of a page in page order, each with the element that holds it."""
-    top = Element("", None, False, False)
-    blocks, at = [Block(top)], 0
+def page_parts(html: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page, parents first, and its blocks of text in page order, each with the element that holds it.
+
+    Equal tag paths have equal numbers in ``Element.path``.
+    """
+    top = Element("", None, False, False, 0)
+    elements, blocks, at = [top], [Block(top)], 0
+    paths: dict[tuple[int, str], int] = {}
+    still_open = Counter()
     for markup in _MARKUP.finditer(html):
         if markup.start() > at:
             blocks[-1].pieces.append(html[at : markup.start()])
@@ -98,19 +99,24 @@ def page_blocks(html: str) -> list[Block]:
         tag = tag.lower()
         names = _names(attributes) if "=" in attributes else set()
         if closing:
-            closed = next((e for e in top.ancestors() if e.tag == tag), None)
-            if closed and closed.parent:
-                top = closed.parent
+            while still_open[tag]:
+                ended, top = top.tag, top.parent
+                still_open[ended] -= 1
+                if ended == tag:
+                    break
         elif tag in INLINE and not names & OTHER_NAMES:
             continue
         elif tag not in VOID:
-            top = _opened(tag, names, top)
-        elif tag == "wbr":
-            continue
+            if _ends(top, tag):
+                still_open[top.tag] -= 1
+                top = top.parent
+            top = _opened(tag, names, top, paths.setdefault((top.path, tag), len(paths) + 1))
+            still_open[tag] += 1
+            elements.append(top)
         if not closing or tag not in INLINE:
             blocks.append(Block(top))
     blocks[-1].pieces.append(html[at:])
-    return blocks
+    return elements, blocks
 
 
 def _names(attributes: str) -> set[str]:
@@ -118,18 +124,21 @@ def _names(attributes: str) -> set[str]:
     return set(re.findall("[a-z]+", told.lower()))
 
 
-def _opened(tag: str, names: set[str], top: Element) -> Element:
-    """A new element below ``top``, or beside it where the page has left out the end of a paragraph or item."""
+def _ends(top: Element, tag: str) -> bool:
+    """Whether a new ``tag`` ends the open element, as the page has left out the end of a paragraph or item."""
     # A list or table may stand in an open item or cell, but a paragraph holds no other block.
-    if top.parent and top.tag in LEAVES and (top.tag == tag or top.tag not in {"li", "td", "th", "dd"}):
-        top = top.parent
+    return top.tag in LEAVES and (top.tag == tag or top.tag not in {"li", "td", "th", "dd"})
+
+
+def _opened(tag: str, names: set[str], top: Element, path: int) -> Element:
+    """A new element below ``top``."""
     other = tag in OTHER_PARTS or bool(names & OTHER_NAMES) or not top.in_article and bool((names | {tag}) & PAGE_HEADS)
     if tag in {"html", "body"} or tag in ARTICLES and not names & {"comment", "comments", "sidebar", "ad", "related"}:
         other = False  # these hold whole pages, whatever their classes say
-    return Element(tag, top, top.excluded or other, top.in_article or tag in ARTICLES)
+    return Element(tag, top, top.excluded or other, top.in_article or tag in ARTICLES, path)
 
 
-def content_scores(paths: list[str], texts: list[str]) -> np.ndarray:
+def content_scores(paths: list[int], texts: list[str]) -> np.ndarray:
     """One score per block: text length and punctuation per node of its path, smoothed along the page and fused."""
     nodes, chars, marks = Counter(paths), Counter(), Counter()
     for path, text in zip(paths, texts):
@@ -146,24 +155,24 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
 
     ``threshold`` is the share of the best score that a block's path needs to select it.
     """
-    found = [(b.element, t) for b in page_blocks(html or "") if not b.element.excluded and (t := b.text())]
+    elements, blocks = page_parts(html or "")
+    found = [(b.element, t) for b in blocks if not b.element.excluded and (t := b.text())]
     if not found:
         return ""
-    scores = content_scores([e.path() for e, _ in found], [t for _, t in found])
-    selected = 0
+    scores = content_scores([e.path for e, _ in found], [t for _, t in found])
     for (element, text), score in zip(found, scores):
         if score >= threshold * scores.max():
-            selected += len(text)
-            for e in element.ancestors():
-                e.selected += len(text)
-    holders = [e for e in max((e for e, _ in found), key=lambda e: _depth(e, selected)).ancestors() if 2 * e.selected > selected]
+            element.selected += len(text)
+    for element in reversed(elements[1:]):
+        element.parent.selected += element.selected
+    selected = elements[0].selected
+    # Elements with more than half of the selected text lie within each other; the innermost comes first.
+    holders = [e for e in reversed(elements) if 2 * e.selected > selected]
     whole = next(e for e in holders if e.selected == selected and e.tag not in LEAVES)
     holder = next((e for e in holders if e.tag in ARTICLES), whole)
-    return " ".join(text for element, text in found if any(e is holder for e in element.ancestors()))
-
-
-def _depth(element: Element, selected: int) -> int:
-    return sum(2 * e.selected > selected for e in element.ancestors())
+    for element in elements:
+        element.inside = element is holder or element.parent is not None and element.parent.inside
+    return " ".join(text for element, text in found if element.inside)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 import uuid
 
 import pytest
@@ -56,6 +57,19 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html", ["<" + "a" * 1_000_000, "<div>" * 200_000 + "x", "<p" * 500_000, "<script" * 150_000, "<!" * 500_000, "<div></b>" * 100_000 + "x", "<a b='" * 150_000]
+)
+def test_broken_pages_take_time_in_proportion(html):
+    started = time.process_time()
+    main_text(html)
+    assert time.process_time() - started < 10  # minutes to hours if time grew with the square of the length
+
+
+def test_references_beyond_unicode():
+    assert main_text("<p>a &#" + "9" * 5000 + "; b</p>") == "a \ufffd b"
+
+
 def test_page_table_keeps_rows_and_replaces_columns(spark):
     pages = spark.createDataFrame([(1, "<p>hé</p>", "x"), (1, "<p>hé</p>", "x"), (2, None, "y")], "page_id long, html string, text string")
     rows = sorted((r.page_id, r.text, r.n_chars) for r in extract_text(pages).collect())
