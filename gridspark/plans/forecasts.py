@@ -1,6 +1,7 @@
 """Forecasts tested as they would be used: a model only ever learns from seasons before the one it scores.
 
 ``game_outcome_model`` predicts home wins of the latest season from both teams' form going into the game.
+``next_season_forecast`` says which teams will win more games in the season that has not begun.
 ``season_walk_forward`` repeats the improvement model for every season. Ridge regression needs nothing but sums of products,
 and sums over earlier seasons add up, so one pass over the rows (one matrix per season) fits and scores all of its models.
 """
@@ -19,7 +20,7 @@ from gridspark.operators.form import FEATURES
 from gridspark.operators.logistic import fit_logistic_newton, linear_predictor
 from gridspark.operators.metrics import exact_auc
 from gridspark.plans.games import matchup_form_features
-from gridspark.plans.season import season_training_matrix
+from gridspark.plans.season import CURRENT_WINS, season_inputs, season_team_table_from, season_training_matrix, training_matrix_from
 from gridspark.session import new_run_dir
 
 MATCHUP_FEATURES = [f"{side}_{name}" for side in ("home", "away") for name in FEATURES]
@@ -60,6 +61,42 @@ def score_latest_season(matchups: DataFrame, out_root: str) -> DataFrame:
     return scored.select("game_id", "year", "week", "home_team", "away_team", "home_win", "probability")
 
 
+def forecast_next_season(talent: DataFrame, player_returning: DataFrame, stats_season: DataFrame, records: DataFrame, out_root: str) -> DataFrame:
+    """Per team, the probability that it wins more games in the coming season than in the last one.
+
+    The coming season is the latest with returning production. Records of it, if there are any, are left out, so that they can't
+    change the forecast. The model learns from all earlier pairs of seasons; raises if these lack teams that improved or teams that did
+    not. The forecast and the coefficients are written below ``out_root``.
+    """
+    spark = talent.sparkSession
+    coming = player_returning.agg(F.max("season")).first()[0]
+    past = records.where(F.col("year") < F.lit(coming))
+    table = season_team_table_from(talent, player_returning, stats_season, past, next_record="left")
+    path = os.path.join(out_root, "teams")
+    matrix = training_matrix_from(table.where(F.col("year") < F.lit(coming))).withColumnRenamed("__target", "next_wins")
+    matrix.write.parquet(path)
+    matrix = spark.read.parquet(path)
+    last = F.col("year") == F.lit(coming) - 1
+    train = matrix.where(~last & F.col("next_wins").isNotNull())
+    if train.select("improvement").distinct().count() < 2:
+        raise ValueError("The earlier seasons need both teams that improved and teams that did not to fit a model")
+
+    names = sorted(train.first().features)
+    x = array_to_vector(F.array(*[F.col("features")[n] for n in names]))
+    coefficients, intercept, _ = fit_logistic_newton(train.withColumn("x", x), "x", "improvement")
+    named = [("intercept", intercept), *zip(names, map(float, coefficients))]
+    spark.createDataFrame(named, "feature STRING, coefficient DOUBLE").write.parquet(os.path.join(out_root, "coefficients"))
+
+    forecast = matrix.where(last).withColumn("x", x).select(
+        "school",
+        F.lit(coming).cast("bigint").alias("season"),
+        F.col("features")[CURRENT_WINS].cast("bigint").alias("wins"),
+        (1 / (1 + F.exp(-linear_predictor("x", coefficients, intercept)))).alias("probability"),
+    )
+    forecast.write.parquet(os.path.join(out_root, "forecast"))
+    return spark.read.parquet(os.path.join(out_root, "forecast"))
+
+
 def season_moments(matrix: DataFrame, names: list[str], origin: list[float]) -> dict[int, np.ndarray]:
     """Per year the sums of all products of two entries of ``(1, features - origin, improvement)``, as a matrix."""
     size = len(names) + 2
@@ -125,6 +162,11 @@ def game_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return score_latest_season(matchup_form_features(spark, root), new_run_dir(spark, "game_outcome_model"))
 
 
+def next_season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Which teams will win more games in the coming season than in the last one."""
+    return forecast_next_season(*season_inputs(spark, root), new_run_dir(spark, "next_season_forecast"))
+
+
 def season_walk_forward(spark: SparkSession, root: str) -> DataFrame:
     """How well the improvement model, fitted to earlier seasons only, predicts each season."""
     path = os.path.join(new_run_dir(spark, "season_walk_forward"), "matrix")

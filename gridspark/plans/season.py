@@ -86,8 +86,11 @@ def clean_records(records: DataFrame) -> DataFrame:
     return fill_numeric(standardize_columns(flatten_structs(records)))
 
 
-def season_team_table_from(talent: DataFrame, player_returning: DataFrame, stats_season: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per school and season Y with next season's record; see the module docstring."""
+def season_team_table_from(talent: DataFrame, player_returning: DataFrame, stats_season: DataFrame, records: DataFrame, next_record: str = "inner") -> DataFrame:
+    """One row per school and season Y with next season's record; see the module docstring.
+
+    With ``next_record="left"``, rows without a record of the next season stay, and their ``new_`` columns are null.
+    """
     tal = standardize_columns(talent).select("year", "school", parse_number("talent").alias("talent"))
     players = fill_numeric(standardize_columns(player_returning))
     stats = season_stats_pivot_from(stats_season)
@@ -103,7 +106,7 @@ def season_team_table_from(talent: DataFrame, player_returning: DataFrame, stats
     j5 = merge(j4, rec, ["school", "year"], ["team", "year"])
     # J6: record of Y + 1.
     new_for = new.withColumn("__for_year", F.col("new_year") - 1)
-    j6 = merge(j5, new_for, ["school", "year"], ["new_team", "__for_year"]).drop("__for_year")
+    j6 = merge(j5, new_for, ["school", "year"], ["new_team", "__for_year"], how=next_record).drop("__for_year")
     return j6.drop("team_x", "team_y")
 
 

@@ -20,7 +20,7 @@ from gridspark.session import local_session
 
 TABLES = (
     "games", "team_stats", "player_stats", "rankings", "drives", "recruiting_teams", "records",
-    "stats_season", "player_returning", "talent", "api_responses",
+    "stats_season", "player_returning", "talent", "api_responses", "advanced_stats",
 )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridspark.plans import forecasts
 from gridspark.plans.games import matchup_form_features
-from gridspark.plans.season import season_training_matrix
+from gridspark.plans.season import season_inputs, season_training_matrix
 
 
 def walked(rows):
@@ -72,3 +72,23 @@ def test_home_wins_come_from_the_optimum_on_earlier_seasons(spark, mid, tmp_path
     assert {r.game_id: r.probability for r in again} == pytest.approx({r.game_id: r.probability for r in got})
     with pytest.raises(ValueError, match="need both"):
         forecasts.score_latest_season(matchups.where(F.col("year") == latest), str(tmp_path / "c"))
+
+
+def test_forecast_knows_nothing_of_the_coming_season(spark, mid, tmp_path):
+    *feeds, records = season_inputs(spark, mid)
+    coming = feeds[1].agg(F.max("season")).first()[0]
+    got = {r.school: r for r in forecasts.forecast_next_season(*feeds, records, str(tmp_path / "a")).collect()}
+    without = records.where(F.col("year") != coming)
+    again = forecasts.forecast_next_season(*feeds, without, str(tmp_path / "b")).collect()
+    assert got and {r.school: r.probability for r in again} == pytest.approx({s: r.probability for s, r in got.items()})
+    wins = {r.team: r.total.wins for r in records.where(F.col("year") == coming - 1).collect()}
+    assert all(r.season == coming and r.wins == wins[s] for s, r in got.items())
+
+    fit = {r.feature: r.coefficient for r in spark.read.parquet(str(tmp_path / "a" / "coefficients")).collect()}
+    intercept = fit.pop("intercept")
+    train = season_training_matrix(spark, mid).where(F.col("year") < coming - 1).collect()
+    x = np.array([[r.features.get(c, 0.0) for c in fit] for r in train])
+    missed = 1 / (1 + np.exp(-(x @ np.array(list(fit.values())) + intercept))) - np.array([r.improvement for r in train])
+    assert np.abs(np.r_[x.T @ missed + np.array(list(fit.values())), missed.sum()]).max() < 1e-4
+    with pytest.raises(ValueError, match="need both"):
+        forecasts.forecast_next_season(*feeds, records.where(F.col("year") == coming - 1), str(tmp_path / "c"))
