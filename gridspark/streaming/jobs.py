@@ -32,6 +32,7 @@ from gridspark.plans.flatten import flatten_and_fill
 from gridspark.plans.games import TEAM_GAME_COLUMNS, team_form_from
 from gridspark.plans.polls import RELEASE_KEY
 from gridspark.session import new_run_dir
+from gridspark.sources.csv import open_partitions
 from gridspark.sources.files import child_names
 from gridspark.sources.tables import check_schema, schema_of, table_path
 
@@ -84,7 +85,8 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
 def stream_flatten(spark: SparkSession, source: DataFrame, method: str, out: str, checkpoint: str) -> None:
     """Append the flattened rows of every landing to ``out``, partitioned by season and week."""
     flat = flatten_and_fill(source, method)
-    run_available(flat.writeStream.format("parquet").partitionBy("season", "week").outputMode("append"), checkpoint, out)
+    with open_partitions(spark):
+        run_available(flat.writeStream.format("parquet").partitionBy("season", "week").outputMode("append"), checkpoint, out)
 
 
 def stream_landings(source: DataFrame, out: str, checkpoint: str) -> None:

@@ -138,3 +138,15 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         spark.createDataFrame([], schema_of(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
     jobs = (J.games_stream_upsert, J.rankings_stream_latest, J.team_form_stream, G.games_current, B.team_stats_current, D.drives_upsert)
     assert [job(spark, str(tmp_path)).count() for job in jobs] == [0] * 6
+
+
+def test_flat_rows_are_not_sorted_by_week(spark, small, tmp_path, monkeypatch):
+    """Each task keeps the files of all weeks open, so that flat rows need no sort before they are written."""
+    from gridspark.streaming import jobs
+
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(jobs, "run_available", lambda *_: seen.append(int(spark.conf.get(setting))))
+    jobs.stream_flatten(spark, jobs.stream_table(spark, small, "player_stats"), "player_stats", str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert seen and seen[0] >= 150
+    assert spark.conf.get(setting) == usual
