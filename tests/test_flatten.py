@@ -146,3 +146,17 @@ def test_advanced_stats_are_flat_and_filled(spark, small):
     assert {"offense_standardDowns_ppa", "defense_passingDowns_successRate", "gameId"} <= set(flat.columns)
     assert flat.count() == read(spark, small, "advanced_stats").count()
     assert flat.where("offense_ppa IS NULL OR offense_standardDowns_ppa IS NULL").isEmpty()
+
+
+def test_flat_files_are_gzipped_one_per_week(spark, tmp_path):
+    """Landings made up for the test: each has one team whose many statistics are alike."""
+    from gridspark.plans.flatten import BY_FOLDER, run_flatten
+    from gridspark.sources.tables import schema_of
+
+    stats = [("rushingYards", "100")] * 500
+    rows = [(k, 2022, k % 2 + 1, None, [(1, "Alder", "East", "home", 7, stats)]) for k in range(20)]
+    landed = spark.createDataFrame(rows, schema_of("team_stats")).repartition(4)
+    _, counts = run_flatten(spark, landed, BY_FOLDER["team_stats"], str(tmp_path))
+    files = sorted((tmp_path / "flattened" / "team_stats").rglob("part-*.csv.gz"))
+    assert [f.parent.name for f in files] == ["week=1", "week=2"]
+    assert counts["rows_flattened"] == 10_000 and sum(f.stat().st_size for f in files) < 10_000
