@@ -8,11 +8,13 @@ Buckets can be huge (a third of a crawl may be copies of one page), so their mem
 two leaders, which another random order picks anew in every bucket. Each pair is then aligned, and connected components of the
 confirmed pairs form the groups. Exact copies never enter this: they share one key from the start.
 
+Buckets are compared one hash function after another: first those of a few functions, which link most copies, then the others for pairs that are
+in different groups still. So a large group of copies costs few alignments a text.
+
 Leaders settle a bucket of copies, but not one of different documents that share a template. Texts of buckets that still hold
 several groups are therefore compared by their rarest phrases: two texts that are similar enough can't differ in all of these, and a
-template's phrases are never among the rarest. One link joins two groups, so each phrase compares a few texts of each group, others for each
-phrase, and the work grows with the number of texts, not with the square of a group. Two texts that are in no group yet always meet. A text that
-resembles only a few members of a large group may miss them all.
+template's phrases are never among the rarest. Every two such texts of different groups that share one are compared, first by marks of a few bytes that
+rule out most pairs without missing any, then by alignment.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ from gridspark.llm.components import connected_components
 from gridspark.llm.word_hashes import combined, mixed, text_groups, words_of
 
 SHINGLE = 5
-#: Texts of a group that each rare phrase is compared through.
-MET_PER_GROUP = 3
+#: Hash functions whose buckets are compared before the others.
+FIRST_FUNCTIONS = 3
+#: 64-bit numbers in the marks of a text.
+MARKS = 8
 _SEEDS = np.random.default_rng(77).integers(1, 2**63, 64, dtype=np.uint64)
 
 
@@ -108,10 +112,20 @@ def _sketched(functions: int):
     return sketch
 
 
+def phrase_marks(phrases: np.ndarray) -> np.ndarray:
+    """A bit for each of 512 classes of phrases, set if the text has an odd number of them.
+
+    A phrase that only one of two texts has changes one bit, so their marks never differ in more bits than the texts do in phrases.
+    """
+    odd = np.bincount((phrases % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = [p.view(np.int64) for p in labelled_shingles(batch["text"])]
-        yield pa.record_batch([batch["key"], batch["group"], pa.array(values, pa.list_(pa.int64()))], ["key", "group", "phrases"])
+        found = list(labelled_shingles(batch["text"]))
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in ([p.view(np.int64) for p in found], [phrase_marks(p) for p in found])]
+        yield pa.record_batch([batch["key"], batch["group"], *lists], ["key", "group", "phrases", "marks"])
 
 
 def _aligned(least: float):
@@ -125,10 +139,10 @@ def _aligned(least: float):
 
 
 def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
-    """``a``, ``b``, ``fits``: each text with the two leaders of each of its buckets, every pair once.
+    """``a``, ``b``, ``fits``, ``part``: each text with the two leaders of each of its buckets, every pair once.
 
     ``sketches`` has one row per distinct text, with ``key``, ``size`` and ``sketch``. ``fits`` is false where the numbers of phrases alone rule out a
-    similarity of ``least``.
+    similarity of ``least``. ``part`` is the first hash function that the pair meets by. Pairs without a leader are left to ``rare_phrase_pairs``.
     """
     fits = F.least("size", "leader_size") >= least * F.greatest("size", "leader_size") - 1e-6
     entries = sketches.select("key", "size", F.posexplode("sketch").alias("part", "bucket"))
@@ -143,15 +157,14 @@ def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
     return (
         entries.join(leaders, ["part", "bucket"])
         .where(F.col("key") != F.col("leader"))
-        .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"), fits.alias("fits"))
-        .distinct()
+        .groupBy(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"), fits.alias("fits"))
+        .agg(F.min("part").alias("part"))
     )
 
 
 def unsettled_texts(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     """``key`` and ``group`` of the texts in buckets that hold several groups and pairs that no leader is part of."""
-    group = F.coalesce("component", "key").alias("group")
-    entries = sketches.join(groups, F.col("key") == F.col("node"), "left").select("key", group, F.posexplode("sketch").alias("part", "bucket"))
+    entries = sketches.join(groups, "key").select("key", "group", F.posexplode("sketch").alias("part", "bucket"))
     several = F.min(F.xxhash64("group")) != F.max(F.xxhash64("group"))
     mixed_buckets = entries.groupBy("part", "bucket").agg(several.alias("several"), F.count(F.lit(1)).alias("texts"))
     mixed_buckets = mixed_buckets.where("several and texts > 3").select("part", "bucket")
@@ -159,32 +172,35 @@ def unsettled_texts(sketches: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def rare_phrase_pairs(texts: DataFrame, least: float) -> DataFrame:
-    """``a``, ``b``: pairs of texts from different groups that can have a similarity of ``least``, a few for each phrase that two groups share.
+    """``a``, ``b``: all pairs of texts from different groups that can have a similarity of ``least``, but for those that their marks rule out.
 
-    ``texts`` has ``key``, ``group`` and ``phrases``. Of n phrases, such a text shares at least ``least * n`` with a shorter
+    ``texts`` has ``key``, ``group``, ``phrases`` and ``marks``. Of n phrases, such a text shares at least ``least * n`` with a shorter
     one, and ``2 * least / (1 + least) * n`` with a longer one. So with all phrases in one order, the first few of both texts,
     one more than may differ, have one in common. Phrases of a single group come first, as they link nothing, then rare ones.
     """
-    each = texts.select("key", "group", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
     several = F.min(F.xxhash64("group")) != F.max(F.xxhash64("group"))
-    known = each.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts"), several.alias("several")).where("several").drop("several")
-    ranked = each.join(known, "phrase").groupBy("key", "group", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "phrase"))).alias("ranked"))
+    known = texts.select("group", F.explode("phrases").alias("phrase")).groupBy("phrase").agg(F.count(F.lit(1)).alias("texts"), several.alias("several"))
+    each = texts.select("key", F.explode("phrases").alias("phrase")).join(known.where("several").drop("several"), "phrase")
+    ranked = each.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("texts", "phrase"))).alias("ranked"))
+    ranked = ranked.join(texts.select("key", "group", "marks", F.size("phrases").alias("size")), "key")
 
     def first(share: float) -> Column:
         may_differ = F.col("size") - F.ceil(F.col("size") * share - 1e-6)
         return F.greatest(may_differ + 1 - (F.col("size") - F.size("ranked")), F.lit(0)).cast("int")
 
-    taken = ranked.select("key", "group", "size", first(2 * least / (1 + least)).alias("few"), F.posexplode(F.slice("ranked", 1, first(least))))
-    # A link to any member joins two groups, so a phrase needs to meet only a few texts of each group, length and place in the order. They are
-    # others for each phrase, so a text that resembles only some members of a large group still meets some of those.
-    length = F.floor(F.log("size") / F.log(F.lit(1 + (1 - least) / 2)))
-    posts = taken.select("key", "group", "size", length.alias("length"), (F.col("pos") < F.col("few")).alias("early"), "col.phrase")
-    chosen = [F.min_by(F.struct("key", "size"), F.struct(F.xxhash64("key", "phrase", F.lit(k)), "key")) for k in range(MET_PER_GROUP)]
-    posts = posts.groupBy("phrase", "group", "length", "early").agg(F.array_distinct(F.array(*chosen)).alias("texts"))
-    posts = saved(posts.select("phrase", "group", "early", F.inline("texts")), "near-duplicate-phrases")
-    x, y = posts.alias("x"), posts.alias("y")
+    own = ["key", "group", "size", "marks"]
+    taken = ranked.select(*own, first(2 * least / (1 + least)).alias("few"), F.posexplode(F.slice("ranked", 1, first(least))))
+    posts = saved(taken.select(*own, (F.col("pos") < F.col("few")).alias("early"), "col.phrase"), "near-duplicate-phrases")
+    # Texts of a phrase's largest group meet only those of other groups, so a group is never paired with itself.
+    sizes = posts.groupBy("phrase", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("phrase").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    others = posts.join(largest.where("groups > 1").drop("groups"), "phrase").where("group <> largest")
+    x, y = others.alias("x"), posts.alias("y")
+    once = F.expr("x.group <> y.group AND (y.group = x.largest OR x.key < y.key)")
     fits = F.expr("if(x.size <= y.size, x.early, y.early)") & (F.least("x.size", "y.size") >= least * F.greatest("x.size", "y.size") - 1e-6)
-    met = x.join(y, (F.col("x.phrase") == F.col("y.phrase")) & (F.col("x.group") < F.col("y.group")) & fits)
+    differing = sum((F.bit_count(F.col("x.marks")[k].bitwiseXOR(F.col("y.marks")[k])) for k in range(MARKS)), F.lit(0))
+    alike = differing <= (F.col("x.size") + F.col("y.size")) * ((1 - least) / (1 + least)) + 1e-6
+    met = x.join(y, (F.col("x.phrase") == F.col("y.phrase")) & once & fits & alike)
     return met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
@@ -205,21 +221,24 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, functions: int = 14)
     known = texts.join(involved, own, "left_semi").select("key", "text").dropDuplicates(["key"])
     known = saved(known, "near-duplicate-texts")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
+    def linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``groups`` after those are joined that a similar pair links. Pairs within a group are not compared."""
+        apart = pairs.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b").where("group_a <> group_b")
+        compared = apart.join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
+        compared = compared.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"), "text_a", "text_b")
         aligned = compared.mapInArrow(_aligned(similarity), "a binary, b binary, similarity double")
-        return saved(aligned.where("similarity > 0").select("a", "b"), "near-duplicate-links")
+        links = saved(aligned.where("similarity > 0").select("a", "b"), "near-duplicate-links")
+        joined = connected_components(links).toDF("group", "joined")
+        return saved(groups.join(joined, "group", "left").select("key", F.coalesce("joined", "group").alias("group")), "near-duplicate-linked")
 
-    groups = connected_components(links(pairs.where("fits")))
+    groups = known.select("key", F.col("key").alias("group"))
+    for turn in (F.col("part") < FIRST_FUNCTIONS, F.col("part") >= FIRST_FUNCTIONS):
+        groups = linked(groups, pairs.where("fits").where(turn))
     unsettled = unsettled_texts(distinct, groups).join(known, "key")
-    phrases = saved(unsettled.mapInArrow(_phrases, "key binary, group binary, phrases array<long>"), "near-duplicate-unsettled")
-    rest = links(saved(rare_phrase_pairs(phrases, similarity), "near-duplicate-rest"))
-    # The groups found so far are the nodes of the second search, not their texts.
-    group_of = phrases.select("key", "group")
-    rest = rest.join(group_of.toDF("a", "group_a"), "a").join(group_of.toDF("b", "group_b"), "b").select("group_a", "group_b")
-    merged = connected_components(rest.toDF("a", "b")).toDF("group", "merged")
-    own = distinct.join(groups, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("group"), "doc_id")
-    return own.join(merged, "group", "left").select("key", F.coalesce("merged", "group").alias("group"), "doc_id")
+    phrases = unsettled.mapInArrow(_phrases, "key binary, group binary, phrases array<long>, marks array<long>")
+    rest = rare_phrase_pairs(saved(phrases, "near-duplicate-unsettled"), similarity)
+    groups = linked(groups, saved(rest, "near-duplicate-rest"))
+    return distinct.join(groups, "key", "left").select("key", F.coalesce("group", "key").alias("group"), "doc_id")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, functions: int = 14) -> DataFrame:

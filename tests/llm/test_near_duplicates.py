@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from gridspark.llm.components import connected_components
-from gridspark.llm.near_duplicates import aligned_similarity, labelled_shingles, near_duplicate_groups
+from gridspark.llm.near_duplicates import aligned_similarity, labelled_shingles, near_duplicate_groups, phrase_marks, rare_phrase_pairs
 
 
 def changed(text: str, places: list[int]) -> str:
@@ -87,6 +87,27 @@ def test_near_copies_among_documents_of_one_template(make_docs, prose):
     assert groups(make_docs(rows)) == {k: (k - k % 2, 2) for k in range(400)}
 
 
+def test_text_like_one_member_of_a_large_group(spark):
+    """Every phrase of the text is common in the group, but only one member has most of them."""
+    rng = np.random.default_rng(3)
+    own = np.arange(1, 101, dtype=np.uint64)
+    other = own + np.uint64(100)
+    members = [np.concatenate([rng.choice(x, 50, replace=False) for x in (own, other)]) for _ in range(500)]
+    texts = [own, np.concatenate([own[:96], other[:4]]), other, *members]
+    names = {0: b"text", 2: b"other"}
+    rows = [(b"%04d" % i, names.get(i, b"group"), p.tolist(), phrase_marks(p).tolist()) for i, p in enumerate(texts)]
+    table = spark.createDataFrame(rows, "key binary, group binary, phrases array<long>, marks array<long>")
+    assert (b"0000", b"0001") in [(bytes(r.a), bytes(r.b)) for r in rare_phrase_pairs(table, 0.8).collect()]
+
+
+def test_marks_never_differ_more_than_the_texts(prose):
+    base = prose(13, 700)
+    texts = [changed(base, list(range(0, k, 7))) for k in range(0, 700, 50)] + [prose(14, 90), "one two", ""]
+    found = [(set(p.tolist()), phrase_marks(p)) for p in labelled_shingles(pa.array(texts))]
+    for (a, marks_a), (b, marks_b) in combinations(found, 2):
+        assert sum(int(x).bit_count() for x in (marks_a ^ marks_b).view(np.uint64)) <= len(a ^ b)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
