@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from conftest import assert_same
+from tests.conftest import assert_same
 
 from gridspark.plans import sql_text
 from gridspark.plans.pregame import add_pregame_features, play_weeks, pregame_feature_table
