@@ -2,7 +2,7 @@
 
 A window is a run of 20 words. Every word goes that lies in a window whose word sequence also starts earlier in the corpus. To
 compare all windows of a corpus would mean to shuffle more than its text, so windows are narrowed down first. Each window
-names its anchor, the six-word phrase in it with the smallest hash; equal windows have equal anchors, and neighbouring windows mostly
+names its anchor, the nine-word phrase in it with the smallest hash; equal windows have equal anchors, and neighbouring windows mostly
 share theirs. Only windows whose anchor occurs at least twice can repeat, and only these are compared.
 
 Copies of whole documents are settled beforehand, by digest: of a text that an earlier document has as well, nothing stays.
@@ -22,7 +22,7 @@ from gridspark.llm.common import mostly_among, read_table, saved, text_key, with
 from gridspark.llm.word_hashes import text_groups, words_of
 
 WINDOW = 20
-ANCHOR = 6
+ANCHOR = 9
 
 #: Rows that share an id are told apart by 34 bits of their text's hash, which window positions carry along.
 _VARIANT_BITS = 34
