@@ -138,28 +138,39 @@ def _aligned(least: float):
     return align
 
 
-def candidate_pairs(sketches: DataFrame, least: float) -> DataFrame:
-    """``a``, ``b``, ``fits``, ``part``: each text with the two leaders of each of its buckets, every pair once.
+def texts_in_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The rows of ``sketches``, one per distinct text, that meet another text in a bucket of any hash function."""
+    entries = sketches.select("key", F.posexplode("sketch").alias("part", "bucket"))
+    shared = entries.groupBy("part", "bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
+    return sketches.join(entries.join(shared, ["part", "bucket"], "left_semi").select("key").distinct(), "key")
 
-    ``sketches`` has one row per distinct text, with ``key``, ``size`` and ``sketch``. ``fits`` is false where the numbers of phrases alone rule out a
-    similarity of ``least``. ``part`` is the first hash function that the pair meets by. Pairs without a leader are left to ``rare_phrase_pairs``.
+
+def _pair(key: Column, group: Column, other_key: Column, other_group: Column) -> list[Column]:
+    x, y = F.struct(key.alias("key"), group.alias("group")), F.struct(other_key.alias("key"), other_group.alias("group"))
+    low, high = F.least(x, y), F.greatest(x, y)
+    return [low["key"].alias("a"), high["key"].alias("b"), low["group"].alias("group_a"), high["group"].alias("group_b")]
+
+
+def candidate_pairs(sketches: DataFrame, groups: DataFrame, least: float, functions: range) -> DataFrame:
+    """``a``, ``b``, ``group_a``, ``group_b``: each text with those leaders of its buckets that are in another group, every pair once.
+
+    ``sketches`` has one row per distinct text, with ``key``, ``size`` and ``sketch``; ``groups`` has the ``group`` of each. Only buckets of the
+    hash ``functions`` count. A bucket whose texts are all in one group makes no pairs, however many they are. Left out are pairs whose numbers of
+    phrases rule out a similarity of ``least``. In buckets of more than three texts some pairs have no leader: ``rare_phrase_pairs`` finds these.
     """
-    fits = F.least("size", "leader_size") >= least * F.greatest("size", "leader_size") - 1e-6
-    entries = sketches.select("key", "size", F.posexplode("sketch").alias("part", "bucket"))
-    order = F.struct(F.xxhash64("key", "part").alias("rank"), F.col("key").alias("key"), F.col("size").alias("size"))
+    some = F.slice("sketch", functions.start + 1, len(functions))
+    entries = sketches.join(groups, "key").select("key", "group", "size", F.posexplode(some).alias("part", "bucket"))
+    order = F.struct(F.xxhash64("key", F.col("part") + functions.start).alias("rank"), "key", "size", "group")
+    several = F.min(F.xxhash64("group")) != F.max(F.xxhash64("group"))
     leaders = (
         entries.groupBy("part", "bucket")
-        .agg(F.min(order).alias("low"), F.max(order).alias("high"))
-        .where(F.col("low.key") != F.col("high.key"))
+        .agg(F.min(order).alias("low"), F.max(order).alias("high"), several.alias("several"))
+        .where("several")
         .select("part", "bucket", F.explode(F.array("low", "high")).alias("leader"))
-        .select("part", "bucket", F.col("leader.key").alias("leader"), F.col("leader.size").alias("leader_size"))
-    )
-    return (
-        entries.join(leaders, ["part", "bucket"])
-        .where(F.col("key") != F.col("leader"))
-        .groupBy(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"), fits.alias("fits"))
-        .agg(F.min("part").alias("part"))
     )
+    fits = F.least("size", "leader.size") >= least * F.greatest("size", "leader.size") - 1e-6
+    met = entries.alias("e").join(leaders.alias("l"), ["part", "bucket"]).where((F.col("group") != F.col("leader.group")) & fits)
+    return met.select(*_pair(F.col("key"), F.col("group"), F.col("leader.key"), F.col("leader.group"))).distinct()
 
 
 def unsettled_texts(sketches: DataFrame, groups: DataFrame) -> DataFrame:
@@ -172,7 +183,8 @@ def unsettled_texts(sketches: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def rare_phrase_pairs(texts: DataFrame, least: float) -> DataFrame:
-    """``a``, ``b``: all pairs of texts from different groups that can have a similarity of ``least``, but for those that their marks rule out.
+    """``a``, ``b``, ``group_a``, ``group_b``: all pairs of texts from different groups that can have a similarity of ``least``, but for
+    those that their marks rule out.
 
     ``texts`` has ``key``, ``group``, ``phrases`` and ``marks``. Of n phrases, such a text shares at least ``least * n`` with a shorter
     one, and ``2 * least / (1 + least) * n`` with a longer one. So with all phrases in one order, the first few of both texts,
@@ -201,7 +213,7 @@ def rare_phrase_pairs(texts: DataFrame, least: float) -> DataFrame:
     differing = sum((F.bit_count(F.col("x.marks")[k].bitwiseXOR(F.col("y.marks")[k])) for k in range(MARKS)), F.lit(0))
     alike = differing <= (F.col("x.size") + F.col("y.size")) * ((1 - least) / (1 + least)) + 1e-6
     met = x.join(y, (F.col("x.phrase") == F.col("y.phrase")) & once & fits & alike)
-    return met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    return met.select(*_pair(F.col("x.key"), F.col("x.group"), F.col("y.key"), F.col("y.group"))).distinct()
 
 
 def similar_texts(docs: DataFrame, similarity: float = 0.8, functions: int = 14) -> DataFrame:
@@ -213,18 +225,16 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, functions: int = 14)
     schema = "key binary, doc_id long, size long, sketch array<long>"
     rows = saved(texts.mapInArrow(_sketched(functions), schema), "near-duplicate-sketches")
     distinct = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    pairs = saved(candidate_pairs(distinct, similarity), "near-duplicate-candidates")
-    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    involved = involved.join(distinct, "key").select(F.col("key").alias("own_key"), F.col("doc_id").alias("own_id"))
+    shared = saved(texts_in_shared_buckets(distinct), "near-duplicate-shared-buckets")
+    involved = shared.select(F.col("key").alias("own_key"), F.col("doc_id").alias("own_id"))
     # Joined by id as well, the copies of a popular text spread over all tasks, and only one of them goes on.
     own = (F.col("key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id"))
     known = texts.join(involved, own, "left_semi").select("key", "text").dropDuplicates(["key"])
     known = saved(known, "near-duplicate-texts")
 
     def linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``groups`` after those are joined that a similar pair links. Pairs within a group are not compared."""
-        apart = pairs.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b").where("group_a <> group_b")
-        compared = apart.join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
+        """``groups`` after those are joined that a similar pair links."""
+        compared = pairs.join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
         compared = compared.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"), "text_a", "text_b")
         aligned = compared.mapInArrow(_aligned(similarity), "a binary, b binary, similarity double")
         links = saved(aligned.where("similarity > 0").select("a", "b"), "near-duplicate-links")
@@ -232,9 +242,12 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, functions: int = 14)
         return saved(groups.join(joined, "group", "left").select("key", F.coalesce("joined", "group").alias("group")), "near-duplicate-linked")
 
     groups = known.select("key", F.col("key").alias("group"))
-    for turn in (F.col("part") < FIRST_FUNCTIONS, F.col("part") >= FIRST_FUNCTIONS):
-        groups = linked(groups, pairs.where("fits").where(turn))
-    unsettled = unsettled_texts(distinct, groups).join(known, "key")
+    first = saved(candidate_pairs(shared, groups, similarity, range(min(FIRST_FUNCTIONS, functions))), "near-duplicate-candidates")
+    groups = linked(groups, first)
+    if functions > FIRST_FUNCTIONS:
+        later = candidate_pairs(shared, groups, similarity, range(FIRST_FUNCTIONS, functions))
+        groups = linked(groups, saved(later.join(first, ["a", "b"], "left_anti"), "near-duplicate-candidates"))
+    unsettled = unsettled_texts(shared, groups).join(known, "key")
     phrases = unsettled.mapInArrow(_phrases, "key binary, group binary, phrases array<long>, marks array<long>")
     rest = rare_phrase_pairs(saved(phrases, "near-duplicate-unsettled"), similarity)
     groups = linked(groups, saved(rest, "near-duplicate-rest"))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from gridspark.llm.components import connected_components
-from gridspark.llm.near_duplicates import aligned_similarity, labelled_shingles, near_duplicate_groups, phrase_marks, rare_phrase_pairs
+from gridspark.llm.near_duplicates import aligned_similarity, candidate_pairs, labelled_shingles, near_duplicate_groups, phrase_marks, rare_phrase_pairs
 
 
 def changed(text: str, places: list[int]) -> str:
@@ -116,3 +116,12 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(make_docs):
     assert near_duplicate_groups(make_docs([])).collect() == []
+
+
+def test_texts_of_one_group_are_not_paired_again(spark):
+    """A hundred texts in one bucket: 98 of them pair with both leaders, but once all are in one group, none does."""
+    rows = [(b"%03d" % k, 50, [1, 7]) for k in range(100)]
+    sketches = spark.createDataFrame(rows, "key binary, size long, sketch array<long>")
+    apart, joined = sketches.selectExpr("key", "key AS `group`"), sketches.selectExpr("key", "CAST('000' AS BINARY) AS `group`")
+    assert candidate_pairs(sketches, apart, 0.8, range(1)).count() == 2 * 98 + 1
+    assert candidate_pairs(sketches, joined, 0.8, range(1, 2)).count() == 0
